@@ -1,0 +1,26 @@
+-- Revenue, order count and distinct customers per date, region, category and
+-- channel over completed orders joined to both dimensions.
+WITH parsed AS (
+    SELECT *,
+           regexp_replace(regexp_replace(order_amount_raw, '\$', '', 'g'), '^\s+|\s+$', '', 'g') AS body
+    FROM orders_raw
+    WHERE status = 'COMPLETED'
+),
+clean AS (
+    SELECT order_id, customer_id, product_id, order_date, region, channel,
+           CASE WHEN regexp_full_match(body, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+                THEN TRY_CAST(body AS DECIMAL(18, 2)) END AS order_amount
+    FROM parsed
+),
+enriched AS (
+    SELECT o.*, c.segment, c.country, p.category
+    FROM clean o
+    JOIN customers_raw c ON o.customer_id = c.customer_id
+    JOIN products_raw p ON o.product_id = p.product_id
+)
+SELECT order_date, region, category, channel,
+       CAST(SUM(order_amount) AS DOUBLE) AS total_revenue,
+       COUNT(order_id) AS order_count,
+       COUNT(DISTINCT customer_id) AS distinct_customers
+FROM enriched
+GROUP BY order_date, region, category, channel
