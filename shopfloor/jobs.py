@@ -12,10 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor import schemas
+from shopfloor.functions.labels import order_key
+from shopfloor.functions.udfs import udf_order_key as order_key_udf
+from shopfloor.operators import approx, dedupe, joins, layout, profile, quality
 from shopfloor.operators.joins import join_dimension
+from shopfloor.plans import generate, gold, staff
 from shopfloor.plans import orders as order_plans
 from shopfloor.plans import reports
-from shopfloor.sources import tables
+from shopfloor.session import scratch_path
+from shopfloor.sources import files, tables
+
+# Rows of orders_raw at scale 1; a raw zone's scale is its row count over this.
+ORDERS_RAW_AT_SCALE_1 = 3_036_000
 
 
 def _enriched(spark: SparkSession, tables_dir: str, **join_options) -> DataFrame:
@@ -103,8 +112,302 @@ def vip_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.vip_customers(_enriched(spark, tables_dir))
 
 
-def customer_order_bridge_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.customer_order_bridge(_enriched(spark, tables_dir))
+def customer_order_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (order_id, customer_id) pairs, written as a Parquet table and read back."""
+    path = scratch_path(spark, "customer-order-bridge")
+    reports.customer_order_bridge(_enriched(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def daily_summary_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily summary over each order's last landed version."""
+    orders, customers, products = tables.star_tables(spark, tables_dir)
+    current = dedupe.latest_versions(orders)
+    return reports.daily_summary(order_plans.enriched_orders(current, customers, products))
+
+
+# --- gold pipeline ---------------------------------------------------------
+
+
+def gold_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both gold reports from one shared join; returns the daily summary read back."""
+    orders, customers, products = tables.star_tables(spark, tables_dir)
+    paths = gold.gold_reports(spark, orders, customers, products, scratch_path(spark, "gold"))
+    return gold.read_daily_summary(spark, paths.daily_summary)
+
+
+def baseline_gold_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unoptimised gold job; returns its customer report with every order id."""
+    orders, customers, products = tables.star_tables(spark, tables_dir)
+    paths = gold.baseline_gold_reports(spark, orders, customers, products, scratch_path(spark, "gold-baseline"))
+    return gold.read_full_customer_report(spark, paths.customers)
+
+
+# --- raw-zone checks ---------------------------------------------------------
+
+
+def raw_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the three raw star-schema tables."""
+    counts = [
+        tables.read_table(spark, tables_dir, name).agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")
+        )
+        for name in ("orders_raw", "customers_raw", "products_raw")
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.value_breakdown(tables.orders_raw(spark, tables_dir), "status")
+
+
+def orphan_orders_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    orders, customers, products = tables.star_tables(spark, tables_dir)
+    return quality.orphan_orders(orders, customers, products)
+
+
+def duplicate_orders_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dedupe.duplicate_keys_report(tables.orders_raw(spark, tables_dir))
+
+
+def segment_rule_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.segment_rule_breaks(tables.customers_raw(spark, tables_dir))
+
+
+def parse_order_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.parsed_amounts(tables.orders_raw(spark, tables_dir))
+
+
+def amount_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.amount_mismatches(tables.orders_raw(spark, tables_dir))
+
+
+def validate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route raw orders to a valid and a quarantine table; returns the quarantine."""
+    routed = quality.route_orders(tables.orders_raw(spark, tables_dir), scratch_path(spark, "validated-orders"))
+    return quality.read_quarantine(spark, routed)
+
+
+def udf_order_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The region-order key built by the Python UDF variant."""
+    return tables.orders_raw(spark, tables_dir).select(
+        "order_id", order_key_udf(F.col("order_id"), F.col("region")).alias("order_key")
+    )
+
+
+def native_order_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.orders_raw(spark, tables_dir).select("order_id", order_key().alias("order_key"))
+
+
+# --- de-duplication and versions ------------------------------------------------
+
+
+def dedupe_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dedupe.distinct_rows(tables.orders_raw(spark, tables_dir))
+
+
+def latest_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dedupe.latest_versions(tables.orders_raw(spark, tables_dir))
+
+
+def dedupe_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dedupe.one_row_per_key(tables.customers_raw(spark, tables_dir), "customer_id")
+
+
+# --- skew ----------------------------------------------------------------------
+
+_SKEW_FACT_COLUMNS = ["customer_id", "order_id", "product_id", "status", "order_amount_raw"]
+_SKEW_DIM_COLUMNS = ["customer_id", "segment", "country"]
+
+
+def skew_join_adaptive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All orders to customers by a shuffle join whose skewed partitions split at run time."""
+    orders, customers, _ = tables.star_tables(spark, tables_dir)
+    return joins.skew_join_adaptive(
+        orders.select(*_SKEW_FACT_COLUMNS), customers.select(*_SKEW_DIM_COLUMNS), "customer_id"
+    )
+
+
+def skew_join_salted(spark: SparkSession, tables_dir: str, buckets: int = 8) -> DataFrame:
+    """The same join with each customer key salted over ``buckets`` tasks."""
+    orders, customers, _ = tables.star_tables(spark, tables_dir)
+    return joins.salted_join(
+        orders.select(*_SKEW_FACT_COLUMNS), customers.select(*_SKEW_DIM_COLUMNS), "customer_id", buckets
+    )
+
+
+def key_skew_profile(spark: SparkSession, tables_dir: str, key: str = "customer_id", top_n: int = 20) -> DataFrame:
+    return profile.key_skew_profile(tables.orders_raw(spark, tables_dir), key, top_n)
+
+
+def partition_skew_profile(spark: SparkSession, tables_dir: str, key: str = "customer_id", n: int = 200) -> DataFrame:
+    return profile.partition_skew_profile(spark, tables.orders_raw(spark, tables_dir), key, n)
+
+
+def approx_key_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.key_count_quantiles(tables.orders_raw(spark, tables_dir), "customer_id")
+
+
+def approx_heavy_hitters(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    return approx.heavy_hitters(tables.orders_raw(spark, tables_dir), "customer_id", share)
+
+
+# --- staff and grading -------------------------------------------------------------
+
+
+def salary_above(spark: SparkSession, tables_dir: str, threshold: int = 60000) -> DataFrame:
+    return staff.salary_above(tables.employees(spark, tables_dir), threshold)
+
+
+def it_salary_above(spark: SparkSession, tables_dir: str, threshold: int = 60000, department: str = "IT") -> DataFrame:
+    return staff.department_salary_above(tables.employees(spark, tables_dir), threshold, department)
+
+
+def it_or_finance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staff.in_departments(tables.employees(spark, tables_dir), ("IT", "Finance"))
+
+
+def salary_bonus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staff.salary_bonus(tables.employees(spark, tables_dir))
+
+
+def salary_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staff.salary_bands(tables.employees(spark, tables_dir))
+
+
+def total_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staff.total_salary(tables.employees(spark, tables_dir))
+
+
+def department_salary_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staff.department_salary_totals(tables.employees(spark, tables_dir))
+
+
+def department_avg_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staff.department_avg_salary(tables.employees(spark, tables_dir))
+
+
+def departments_avg_above(spark: SparkSession, tables_dir: str, threshold: float = 60000) -> DataFrame:
+    return staff.departments_avg_above(tables.employees(spark, tables_dir), threshold)
+
+
+def salary_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staff.salary_band_counts(tables.employees(spark, tables_dir))
+
+
+def department_salary_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staff.department_salary_ranking(tables.employees(spark, tables_dir))
+
+
+def department_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staff.department_join(tables.dept_customers(spark, tables_dir), tables.departments(spark, tables_dir))
+
+
+def department_broadcast_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staff.department_broadcast_join(
+        tables.dept_customers(spark, tables_dir), tables.departments(spark, tables_dir)
+    )
+
+
+def literal_lookup_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staff.literal_lookup_join(spark, tables.dept_customers(spark, tables_dir))
+
+
+def grade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staff.grade_report(tables.marks(spark, tables_dir))
+
+
+def grade_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staff.grade_distribution(tables.marks(spark, tables_dir))
+
+
+def subject_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staff.subject_averages(tables.marks(spark, tables_dir))
+
+
+# --- sinks, samples and layout -------------------------------------------------------
+
+
+def limit_sample(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """Any ``n`` raw order rows; the scan stops once ``n`` rows are found."""
+    return tables.orders_raw(spark, tables_dir).limit(n)
+
+
+def csv_write_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the raw orders as header CSV (overwriting) and read them back typed."""
+    path = scratch_path(spark, "orders-csv")
+    files.write_csv(tables.orders_raw(spark, tables_dir), path)
+    return files.read_csv_typed(spark, path, schemas.ORDERS_RAW)
+
+
+def parquet_write_even(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
+    path = scratch_path(spark, "orders-even")
+    files.write_parquet_even(tables.orders_raw(spark, tables_dir), path, n)
+    return files.read_parquet(spark, path, schemas.ORDERS_RAW)
+
+
+def parquet_write_single(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = scratch_path(spark, "products-single")
+    files.write_parquet_single(tables.products_raw(spark, tables_dir), path)
+    return files.read_parquet(spark, path, schemas.PRODUCTS_RAW)
+
+
+def parquet_write_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders written one folder per region, read back with region last."""
+    path = scratch_path(spark, "orders-by-region")
+    files.write_parquet_partitioned(tables.orders_raw(spark, tables_dir), path, ["region"])
+    return files.read_parquet(spark, path, files.partitioned_schema(schemas.ORDERS_RAW, ["region"]))
+
+
+def zorder_cluster_orders(spark: SparkSession, tables_dir: str, files_count: int = 50) -> DataFrame:
+    """Orders clustered on (customer_id, product_id) by a Z-order key, read back."""
+    path = scratch_path(spark, "orders-zorder")
+    layout.zorder_cluster(tables.orders_raw(spark, tables_dir), path, ["customer_id", "product_id"], files_count)
+    return files.read_parquet(spark, path, schemas.ORDERS_RAW)
+
+
+# --- generators ---------------------------------------------------------------------
+
+
+def raw_zone_scale(spark: SparkSession, tables_dir: str) -> float:
+    """The scale of a raw zone: its order rows over the rows at scale 1."""
+    rows = tables.orders_raw(spark, tables_dir).count()
+    return rows / ORDERS_RAW_AT_SCALE_1
+
+
+def range_ids(spark: SparkSession, tables_dir: str, name: str = "id") -> DataFrame:
+    """Ids 1..n for the raw zone's order count at scale (25,000,000 at scale 1)."""
+    n = generate.scaled_size(generate.ORDERS_AT_SCALE_1, raw_zone_scale(spark, tables_dir))
+    return spark.range(1, n + 1).withColumnRenamed("id", name)
+
+
+def generate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers for the raw zone's scale, written as header CSV and read back."""
+    n = generate.scaled_size(generate.CUSTOMERS_AT_SCALE_1, raw_zone_scale(spark, tables_dir))
+    path = scratch_path(spark, "generated-customers")
+    files.write_csv(generate.generate_customers(spark, n), path)
+    return files.read_csv_typed(spark, path, schemas.CUSTOMERS_RAW)
+
+
+def generate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    n = generate.scaled_size(generate.PRODUCTS_AT_SCALE_1, raw_zone_scale(spark, tables_dir))
+    path = scratch_path(spark, "generated-products")
+    files.write_csv(generate.generate_products(spark, n), path)
+    return files.read_csv_typed(spark, path, schemas.PRODUCTS_RAW)
+
+
+def generate_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, products and orders for the raw zone's scale as header CSV.
+
+    Returns the orders read back.
+    """
+    scale = raw_zone_scale(spark, tables_dir)
+    sizes = generate.star_sizes(scale)
+    root = scratch_path(spark, "generated-star")
+    paths = generate.write_star_schema(spark, root, *sizes)
+    return files.read_csv_typed(spark, paths["orders"], schemas.ORDERS_GENERATED)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F"}]
