@@ -14,9 +14,11 @@ split over several files by adaptive execution.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -135,3 +137,32 @@ def partitioned_schema(schema: T.StructType, by: Sequence[str]) -> T.StructType:
     data = [f for f in schema.fields if f.name not in cols]
     part = [schema[c] for c in cols]
     return T.StructType(data + part)
+
+
+def read_partitioned(
+    spark: SparkSession, path: str, schema: T.StructType, by: Sequence[str] = ("region",)
+) -> DataFrame:
+    """A partitioned folder with its declared types; partition values stay text as written."""
+    return spark.read.schema(partitioned_schema(schema, by)).parquet(path)
+
+
+def read_parquet_pruned(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    region: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+) -> DataFrame:
+    """Rows of one region (and an inclusive date range) from a region-partitioned folder.
+
+    The region test is a partition filter, so only that region's folder is
+    listed and read; the date bounds reach the Parquet reader as pushed
+    filters that skip row groups by their statistics.
+    """
+    cond = F.col("region") == F.lit(region)
+    if start is not None:
+        cond = cond & (F.col("order_date") >= F.lit(start))
+    if end is not None:
+        cond = cond & (F.col("order_date") <= F.lit(end))
+    return read_partitioned(spark, path, schema, ["region"]).where(cond)
