@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor import schemas
-from shopfloor.functions.labels import order_key
 from shopfloor.functions.udfs import udf_order_key as order_key_udf
 from shopfloor.operators import approx, dedupe, joins, layout, profile, quality
 from shopfloor.operators.joins import join_dimension
@@ -191,6 +190,11 @@ def validate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.read_quarantine(spark, routed)
 
 
+def landing_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, late rows and the largest landing delay per order date."""
+    return quality.landing_latency(tables.orders_raw(spark, tables_dir))
+
+
 def udf_order_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The region-order key built by the Python UDF variant."""
     return tables.orders_raw(spark, tables_dir).select(
@@ -198,10 +202,6 @@ def udf_order_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def native_order_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.orders_raw(spark, tables_dir).select("order_id", order_key().alias("order_key"))
-
-
 # --- de-duplication and versions ------------------------------------------------
 
 

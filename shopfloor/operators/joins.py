@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopfloor.functions.arrays import replicate_rows
 from shopfloor.functions.hashing import row_salt
 
 # Largest dimension payload that is broadcast; beyond it the join shuffles.
@@ -156,6 +157,6 @@ def salted_join(
     if not cols:
         cols = keys
     salted_fact = fact.withColumn(_SALT, row_salt(cols, buckets))
-    salted_dim = dim.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    salted_dim = replicate_rows(dim, buckets, _SALT)
     joined = salted_fact.join(salted_dim.hint("merge"), on=keys + [_SALT], how="inner")
     return joined.drop(_SALT)

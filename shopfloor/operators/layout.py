@@ -8,13 +8,18 @@
 * ``materialize`` writes a shared intermediate once as Parquet under the
   checkpoint directory, which cuts its lineage and survives lost executors;
   ``release`` deletes it when the jobs that read it are done.
+  ``shared_cache`` is the in-memory alternative: persisted once, spilled to
+  disk when memory runs short, recomputed from lineage if an executor is
+  lost, and released on exit.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,3 +156,14 @@ def materialize(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFra
 def release(spark: SparkSession, path: str) -> None:
     """Delete an intermediate written by ``materialize`` in this run."""
     remove_path(spark, path)
+
+
+@contextmanager
+def shared_cache(df: DataFrame) -> Iterator[DataFrame]:
+    """Persist ``df`` (memory, then disk), compute it once, and release it on exit."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()

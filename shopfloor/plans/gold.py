@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor import schemas
-from shopfloor.operators.layout import materialize, release
+from shopfloor.operators.layout import materialize, release, shared_cache
 from shopfloor.plans import reports
 from shopfloor.plans.orders import enriched_orders
 from shopfloor.sources.files import partitioned_schema, write_parquet_partitioned, write_parquet_single
@@ -70,15 +70,32 @@ def gold_reports(
     gold_dir: str,
     sample_ids: int = reports.SAMPLE_IDS,
     customer_files: int = TOP_CUSTOMER_FILES,
+    shared: str = "written",
 ) -> GoldPaths:
-    """Write the daily summary (by region) and top customers from one shared join."""
+    """Write the daily summary (by region) and top customers from one shared join.
+
+    ``shared="written"`` keeps the join as Parquet under the checkpoint
+    directory; ``shared="cached"`` persists it in executor memory and disk.
+    Either way it is evaluated once and released at the end.
+    """
     paths = gold_paths(gold_dir)
-    shared, shared_path = materialize(spark, enriched_orders(orders, customers, products), "enriched-orders")
+    enriched = enriched_orders(orders, customers, products)
+
+    def write_reports(joined: DataFrame) -> None:
+        write_parquet_partitioned(reports.daily_summary(joined), paths.daily_summary, ["region"])
+        write_ranked(reports.top_customers(joined, sample_ids), paths.customers, customer_files)
+
+    if shared == "cached":
+        with shared_cache(enriched) as joined:
+            write_reports(joined)
+        return paths
+    if shared != "written":
+        raise ValueError(f"unknown way to share the join: {shared!r}")
+    joined, joined_path = materialize(spark, enriched, "enriched-orders")
     try:
-        write_parquet_partitioned(reports.daily_summary(shared), paths.daily_summary, ["region"])
-        write_ranked(reports.top_customers(shared, sample_ids), paths.customers, customer_files)
+        write_reports(joined)
     finally:
-        release(spark, shared_path)
+        release(spark, joined_path)
     return paths
 
 

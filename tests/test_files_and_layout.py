@@ -168,3 +168,24 @@ def test_gold_job_with_no_completed_orders_writes_empty_reports(spark, odd, scra
     assert gold.read_daily_summary(spark, paths.daily_summary).count() == 0
     top = gold.read_top_customers(spark, paths.customers)
     assert top.count() == 0 and top.columns == schemas.TOP_CUSTOMERS.fieldNames()
+
+
+def test_gold_job_with_a_cached_join_writes_the_same_reports(spark, odd, scratch):
+    orders, customers, products = tables.star_tables(spark, odd)
+    written = gold.gold_reports(spark, orders, customers, products, f"{scratch}/a")
+    cached = gold.gold_reports(spark, orders, customers, products, f"{scratch}/b", shared="cached")
+    assert spark_rows(gold.read_daily_summary(spark, written.daily_summary)) == spark_rows(
+        gold.read_daily_summary(spark, cached.daily_summary)
+    )
+    assert spark_rows(gold.read_top_customers(spark, written.customers)) == spark_rows(
+        gold.read_top_customers(spark, cached.customers)
+    )
+    assert all(not rdd.is_cached for rdd in spark.sparkContext._jsc.getPersistentRDDs().values())
+
+
+def test_array_helpers(spark):
+    from shopfloor.functions.arrays import array_head, replicate_rows
+
+    df = spark.createDataFrame([([1, 2, 3],), ([4],)], "a array<long>")
+    assert [r[0] for r in df.select(array_head("a", 2)).collect()] == [[1, 2], [4]]
+    assert replicate_rows(df, 3).count() == 6
