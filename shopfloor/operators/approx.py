@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.operators.profile import key_counts
@@ -45,20 +45,23 @@ def key_count_quantiles(
 def heavy_hitters(df: DataFrame, key: str = "customer_id", share: float = 0.01) -> DataFrame:
     """Keys whose rows are at least ``share`` of all non-NULL-key rows, with counts.
 
-    The candidate list is bounded by ``1 / share`` entries, so it is safe to
-    ship to every task as a filter.
+    Pass one proposes at most ``1 / share`` candidates; pass two counts each
+    candidate and, in the same aggregation, all other rows under one NULL
+    group, which gives the total. The candidate list is small and bounded,
+    so it is safe to ship to every task as a filter.
     """
     if not 0 < share < 1:
         raise ValueError("share must lie strictly between 0 and 1")
     keyed = df.select(key).where(F.col(key).isNotNull())
     candidates = keyed.stat.freqItems([key], support=share).first()[0] or []
-    total = keyed.agg(F.count(F.lit(1)).alias("n")).first()["n"] or 0
-    if not candidates or total == 0:
-        return keyed.limit(0).select(key, F.lit(0).cast("long").alias("est_count"))
-    threshold = share * total
-    counted = (
-        keyed.where(F.col(key).isin(list(candidates)))
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("est_count"))
+    is_candidate = F.col(key).isin(list(candidates)) if candidates else F.lit(False)
+    counted = keyed.groupBy(F.when(is_candidate, F.col(key)).alias(key)).agg(
+        F.count(F.lit(1)).alias("est_count")
+    )
+    # One row per candidate plus one for the rest: the window spans a bounded table.
+    total = F.sum("est_count").over(Window.partitionBy())
+    return (
+        counted.withColumn("_total", total)
+        .where(F.col(key).isNotNull() & (F.col("est_count") >= F.lit(share) * F.col("_total")))
+        .drop("_total")
     )
-    return counted.where(F.col("est_count") >= F.lit(threshold))

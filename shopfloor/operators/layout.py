@@ -64,17 +64,22 @@ def compact_files(
 ) -> int:
     """Rewrite the rows of ``table`` (read from ``src``) into ``dst`` as Parquet.
 
-    The file count is the input's bytes over ``target_bytes``, rounded up;
-    rows are spread round-robin so no file is empty or oversized. Writing
-    over the source itself is refused, since a plain folder has no atomic
-    replace. Returns the number of files written.
+    The file count is the input's bytes over ``target_bytes``, rounded up.
+    Spark already packs small files into read splits of similar size; when
+    there are at least as many splits as output files, neighbouring splits
+    are merged without a shuffle (``coalesce``), otherwise rows are spread
+    round-robin. Either way no file is empty. Writing over the source itself
+    is refused, since a plain folder has no atomic replace. Returns the
+    number of files written.
     """
     if not MIN_TARGET_BYTES <= target_bytes <= MAX_TARGET_BYTES:
         raise ValueError("target_bytes must lie between 128 MB and 512 MB")
     if same_location(src, dst):
         raise ValueError("compaction destination must differ from its source")
     files = compaction_file_count(folder_bytes(spark, src), target_bytes)
-    table.repartition(files).write.mode("overwrite").parquet(dst)
+    splits = table.rdd.getNumPartitions()
+    packed = table.coalesce(files) if splits >= files else table.repartition(files)
+    packed.write.mode("overwrite").parquet(dst)
     return files
 
 

@@ -10,8 +10,10 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopfloor.functions.hashing import hash_bucket
 
@@ -29,24 +31,37 @@ def key_counts(df: DataFrame, key: str) -> DataFrame:
 def key_skew_profile(df: DataFrame, key: str = "customer_id", top_n: int = 20) -> DataFrame:
     """The ``top_n`` heaviest keys with share of rows and ratio to the median key.
 
-    Totals come from one small aggregation over the per-key counts; the
-    median is exact (``percentile`` keeps one counter per distinct count, not
-    per key), the mean of the two middle counts for an even number of keys.
+    The fact is aggregated once: the per-key counts (one row per key) are
+    persisted, the totals and the exact median are read from them (the
+    median via ``percentile``, which keeps one counter per distinct count
+    value, the mean of the two middle counts for an even number of keys),
+    and the ``top_n`` rows are taken from them before they are released.
     """
-    counts = key_counts(df, key)
-    stats = counts.agg(
-        F.sum("row_count").alias("rows"),
-        F.percentile(F.col("row_count").cast("double"), F.lit(0.5)).alias("median"),
-    ).first()
+    spark = df.sparkSession
+    counts = key_counts(df, key).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = counts.agg(
+            F.sum("row_count").alias("rows"),
+            F.percentile(F.col("row_count").cast("double"), F.lit(0.5)).alias("median"),
+        ).first()
+        top = counts.orderBy(F.col("row_count").desc(), F.col(key).asc_nulls_last()).limit(top_n).collect()
+    finally:
+        counts.unpersist()
     rows = float(stats["rows"] or 0)
-    median = stats["median"]
-    top = counts.orderBy(F.col("row_count").desc(), F.col(key).asc_nulls_last()).limit(top_n)
-    return top.select(
-        key,
-        "row_count",
-        (F.col("row_count") / F.lit(rows if rows else None)).alias("share"),
-        (F.col("row_count") / F.lit(float(median) if median else None)).alias("ratio_to_median"),
+    median = float(stats["median"]) if stats["median"] else None
+    schema = T.StructType(
+        [
+            df.schema[key],
+            T.StructField("row_count", T.LongType(), False),
+            T.StructField("share", T.DoubleType(), True),
+            T.StructField("ratio_to_median", T.DoubleType(), True),
+        ]
     )
+    out = [
+        (r[key], r["row_count"], r["row_count"] / rows if rows else None, r["row_count"] / median if median else None)
+        for r in top
+    ]
+    return spark.createDataFrame(out, schema)
 
 
 def partition_skew_profile(
