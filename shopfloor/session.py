@@ -17,16 +17,24 @@ from pyspark.sql import SparkSession
 _SCRATCH_SUBDIR = "shopfloor"
 
 
+# State store that keeps streaming state on local disk instead of the JVM
+# heap, for de-duplication and aggregation state that outgrows memory.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(
     app_name: str = "shopfloor",
     master: str | None = None,
     shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
+    rocksdb_state: bool = False,
 ) -> SparkSession:
     """Create or reuse a session with the settings the jobs are tuned for.
 
     Adaptive execution stays on so that shuffle partitions coalesce, skewed
     join partitions split and rebalanced writes even out at run time.
+    ``rocksdb_state`` keeps streaming state in RocksDB, advisable when the
+    de-duplication state of a long-running stream grows large.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -41,6 +49,8 @@ def build_session(
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
