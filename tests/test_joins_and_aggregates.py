@@ -136,3 +136,10 @@ def test_star_join_shuffle_sorts_and_merges_both_joins(spark, sf001):
 
     plan = jobs.star_join_shuffle(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("SortMergeJoin") == 2 and "BroadcastHashJoin" not in plan
+
+
+def test_size_check_rules_out_large_sides_by_row_count(spark):
+    wide = spark.range(0, 100_000).select(F.col("id").alias("customer_id"), F.lit("x").alias("segment"))
+    assert not joins.fits_broadcast(wide, max_bytes=100_000)
+    assert joins.fits_broadcast(wide, max_bytes=10_000_000)
+    assert joins.payload_bytes(wide) == 100_000 * (16 + 8 + 1)
