@@ -60,23 +60,12 @@ def payload_bytes(df: DataFrame) -> int:
     return int(df.agg(total.alias("bytes")).first()["bytes"] or 0)
 
 
-def _min_row_bytes(df: DataFrame) -> int:
-    fixed = sum(
-        0 if isinstance(f.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)) else _FIXED_WIDTH
-        for f in df.schema.fields
-    )
-    return _ROW_OVERHEAD + fixed
-
-
 def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
     """True when ``df`` is proven to hold at most ``max_bytes``.
 
-    A row count (answered from Parquet footers for a plain scan) times the
-    smallest possible row rules out large dimensions without reading their
-    text; only a dimension that might fit is measured in full.
+    One aggregation over the pruned side measures it; for a dimension that
+    reads the few pruned columns once more, small next to the fact.
     """
-    if df.count() * _min_row_bytes(df) > max_bytes:
-        return False
     return payload_bytes(df) <= max_bytes
 
 

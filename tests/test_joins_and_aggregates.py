@@ -138,7 +138,7 @@ def test_star_join_shuffle_sorts_and_merges_both_joins(spark, sf001):
     assert plan.count("SortMergeJoin") == 2 and "BroadcastHashJoin" not in plan
 
 
-def test_size_check_rules_out_large_sides_by_row_count(spark):
+def test_size_check_measures_rows_and_text(spark):
     wide = spark.range(0, 100_000).select(F.col("id").alias("customer_id"), F.lit("x").alias("segment"))
     assert not joins.fits_broadcast(wide, max_bytes=100_000)
     assert joins.fits_broadcast(wide, max_bytes=10_000_000)
