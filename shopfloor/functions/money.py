@@ -18,15 +18,21 @@ from shopfloor.schemas import MONEY
 # or a bare fraction. No exponent, no separators.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
+# White space ignored around money text: space, tab, newline, vertical tab,
+# form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def money_text_body(text: Column | str) -> Column:
-    """The text with every ``$`` removed and surrounding white space dropped."""
-    no_dollar = F.regexp_replace(_col(text), r"\$", "")
-    return F.regexp_replace(no_dollar, r"^\s+|\s+$", "")
+    """The text with every ``$`` removed and surrounding white space dropped.
+
+    Character translation and trimming, no regular expressions.
+    """
+    return F.btrim(F.translate(_col(text), "$", ""), F.lit(WHITE_SPACE))
 
 
 def is_money_text(text: Column | str) -> Column:

@@ -40,12 +40,7 @@ def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def payload_bytes(df: DataFrame) -> int:
-    """Exact upper estimate of a DataFrame's in-memory size, from one pass.
-
-    Counts a fixed width per numeric or date value plus the length of every
-    text value. Runs one aggregation, cheap for a pruned dimension.
-    """
+def _payload_column(df: DataFrame) -> Column:
     parts: list[Column] = [F.count(F.lit(1)) * F.lit(_ROW_OVERHEAD)]
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
@@ -57,7 +52,28 @@ def payload_bytes(df: DataFrame) -> int:
     total = parts[0]
     for p in parts[1:]:
         total = total + p
-    return int(df.agg(total.alias("bytes")).first()["bytes"] or 0)
+    return total.cast("long").alias("bytes")
+
+
+def payload_bytes(df: DataFrame) -> int:
+    """Exact upper estimate of a DataFrame's in-memory size, from one pass.
+
+    Counts a fixed width per numeric or date value plus the length of every
+    text value. Runs one aggregation, cheap for a pruned dimension.
+    """
+    return payload_bytes_of([df])[0]
+
+
+def payload_bytes_of(dfs: Sequence[DataFrame]) -> list[int]:
+    """``payload_bytes`` of several DataFrames, measured in one Spark job."""
+    if not dfs:
+        return []
+    measured = [df.agg(F.lit(i).alias("i"), _payload_column(df)) for i, df in enumerate(dfs)]
+    combined = measured[0]
+    for m in measured[1:]:
+        combined = combined.unionByName(m)
+    sizes = {r["i"]: int(r["bytes"] or 0) for r in combined.collect()}
+    return [sizes[i] for i in range(len(dfs))]
 
 
 def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:

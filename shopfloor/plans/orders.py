@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.labels import order_key
 from shopfloor.functions.money import parse_money
-from shopfloor.operators.joins import DEFAULT_BROADCAST_BYTES, join_dimension
+from shopfloor.operators.joins import DEFAULT_BROADCAST_BYTES, join_dimension, payload_bytes_of
 
 COMPLETED = "COMPLETED"
 
@@ -78,21 +78,18 @@ def enrich_orders(
     ``customer_strategy`` overrides the strategy of the customer join, for
     example ``salted`` for a hot customer key.
     """
-    with_customers = join_dimension(
-        clean,
-        customer_attributes(customers),
-        "customer_id",
-        strategy=customer_strategy or strategy,
-        max_broadcast_bytes=max_broadcast_bytes,
-        buckets=buckets,
-    )
-    with_products = join_dimension(
-        with_customers,
-        product_attributes(products),
-        "product_id",
-        strategy=strategy,
-        max_broadcast_bytes=max_broadcast_bytes,
-    )
+    cust, prod = customer_attributes(customers), product_attributes(products)
+    cust_strategy, prod_strategy = customer_strategy or strategy, strategy
+    auto = [d for d, s in ((cust, cust_strategy), (prod, prod_strategy)) if s == "auto"]
+    if auto:
+        # Measure every dimension that needs a decision in one job.
+        fits = dict(zip(map(id, auto), [b <= max_broadcast_bytes for b in payload_bytes_of(auto)]))
+        if cust_strategy == "auto":
+            cust_strategy = "broadcast" if fits[id(cust)] else "shuffle"
+        if prod_strategy == "auto":
+            prod_strategy = "broadcast" if fits[id(prod)] else "shuffle"
+    with_customers = join_dimension(clean, cust, "customer_id", strategy=cust_strategy, buckets=buckets)
+    with_products = join_dimension(with_customers, prod, "product_id", strategy=prod_strategy)
     return with_products.select(*ENRICHED_COLUMNS)
 
 

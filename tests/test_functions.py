@@ -16,11 +16,12 @@ def _one_col(spark, values, dtype=T.StringType()):
 
 
 def test_parse_money_accepts_plain_amounts(spark):
-    texts = ["$12.5", "12.50", "$$12.5", " $12.50 ", "+3", "-4.255", ".5", "7.", "$12.345"]
+    texts = ["$12.5", "12.50", "$$12.5", " $12.50 ", "+3", "-4.255", ".5", "7.", "$12.345", "\t$ 12.5\n", "1$2.5"]
     got = [r[0] for r in _one_col(spark, texts).select(money.parse_money("v")).collect()]
     assert got == [
         Decimal("12.50"), Decimal("12.50"), Decimal("12.50"), Decimal("12.50"), Decimal("3.00"),
-        Decimal("-4.26"), Decimal("0.50"), Decimal("7.00"), Decimal("12.35"),
+        Decimal("-4.26"), Decimal("0.50"), Decimal("7.00"), Decimal("12.35"), Decimal("12.50"),
+        Decimal("12.50"),
     ]
 
 

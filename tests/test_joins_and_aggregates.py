@@ -143,3 +143,9 @@ def test_size_check_measures_rows_and_text(spark):
     assert not joins.fits_broadcast(wide, max_bytes=100_000)
     assert joins.fits_broadcast(wide, max_bytes=10_000_000)
     assert joins.payload_bytes(wide) == 100_000 * (16 + 8 + 1)
+
+
+def test_several_sides_measured_in_one_job(spark):
+    a = spark.range(0, 10).select(F.col("id").alias("k"))
+    b = spark.range(0, 5).select(F.col("id").alias("k"), F.lit("ab").alias("t"))
+    assert joins.payload_bytes_of([a, b]) == [10 * 24, 5 * (24 + 2)]
