@@ -114,7 +114,8 @@ def vip_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_order_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (order_id, customer_id) pairs, written as a Parquet table and read back."""
     path = scratch_path(spark, "customer-order-bridge")
-    reports.customer_order_bridge(_enriched(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    bridge = reports.customer_order_bridge(_enriched(spark, tables_dir))
+    files.write_parquet_clustered(bridge, path, ["customer_id"], ["order_id"])
     return spark.read.parquet(path)
 
 

@@ -82,7 +82,7 @@ def gold_reports(
     enriched = enriched_orders(orders, customers, products)
 
     def write_reports(joined: DataFrame) -> None:
-        write_parquet_partitioned(reports.daily_summary(joined), paths.daily_summary, ["region"])
+        write_parquet_partitioned(reports.daily_summary(joined), paths.daily_summary, ["region"], ["order_date"])
         write_ranked(reports.top_customers(joined, sample_ids), paths.customers, customer_files)
 
     if shared == "cached":

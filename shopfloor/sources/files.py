@@ -114,16 +114,36 @@ def write_parquet_single(df: DataFrame, path: str) -> None:
     df.repartition(1).write.mode("overwrite").parquet(path)
 
 
-def write_parquet_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("region",)) -> None:
+def write_parquet_partitioned(
+    df: DataFrame,
+    path: str,
+    by: Sequence[str] = ("region",),
+    sort_by: Sequence[str] = (),
+) -> None:
     """Overwrite ``path`` with one folder per value of ``by`` (NULL in its own folder).
 
     The rebalance hint groups rows by the partition columns and lets
     adaptive execution split an oversized value (such as a region holding
     most rows) over several tasks and files and merge small ones, so no
-    single task writes a hot partition alone.
+    single task writes a hot partition alone. ``sort_by`` orders rows inside
+    each file, so min/max statistics let readers skip row groups.
     """
     cols = list(by)
-    df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
+    out = df.hint("rebalance", *cols)
+    if sort_by:
+        out = out.sortWithinPartitions(*cols, *sort_by)
+    out.write.mode("overwrite").partitionBy(*cols).parquet(path)
+
+
+def write_parquet_clustered(df: DataFrame, path: str, key: Sequence[str], sort_by: Sequence[str] = ()) -> None:
+    """Overwrite ``path`` with files clustered on ``key`` and sorted inside.
+
+    Rows of a key gather in few files (a hot key is still split over several
+    by adaptive execution), and each file is sorted, so a filter on the key
+    reads few row groups.
+    """
+    keys = list(key)
+    df.hint("rebalance", *keys).sortWithinPartitions(*keys, *sort_by).write.mode("overwrite").parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
