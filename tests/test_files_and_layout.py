@@ -195,6 +195,7 @@ def test_clustered_write_sorts_each_file_by_key(spark, odd, scratch):
     rows = tables.orders_raw(spark, odd).select("customer_id", "order_id").where("customer_id IS NOT NULL")
     files.write_parquet_clustered(rows, f"{scratch}/c", ["customer_id"], ["order_id"])
     for p in _data_files(f"{scratch}/c"):
-        keys = [(r.customer_id, r.order_id is None, r.order_id or 0) for r in spark.read.parquet(p).collect()]
+        # Ascending sorts put NULL order ids first within a customer.
+        keys = [(r.customer_id, r.order_id is not None, r.order_id or 0) for r in spark.read.parquet(p).collect()]
         assert keys == sorted(keys)
     assert spark_rows(spark.read.parquet(f"{scratch}/c")) == spark_rows(rows)
