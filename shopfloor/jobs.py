@@ -67,22 +67,27 @@ def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def monthly_region_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders and distinct customers per calendar month and region."""
     return reports.monthly_region_revenue(_enriched(spark, tables_dir))
 
 
 def category_revenue_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed revenue and orders per product category with a competition rank."""
     return reports.category_revenue_ranking(_enriched(spark, tables_dir))
 
 
 def segment_revenue_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed revenue, orders and distinct customers per customer segment."""
     return reports.segment_revenue_summary(_enriched(spark, tables_dir))
 
 
 def channel_payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed orders and revenue per channel and payment method, from the fact alone."""
     return reports.channel_payment_mix(tables.orders_raw(spark, tables_dir))
 
 
 def top_products(spark: SparkSession, tables_dir: str, k: int = 25) -> DataFrame:
+    """The ``k`` products with the most completed revenue, exposing viral products."""
     return reports.top_products(_enriched(spark, tables_dir), k)
 
 
@@ -104,10 +109,12 @@ def top_customers(spark: SparkSession, tables_dir: str, n: int = reports.SAMPLE_
 
 
 def top_customers_preview(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` highest-revenue customers without their id samples."""
     return reports.top_customers_preview(_enriched(spark, tables_dir), k)
 
 
 def vip_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-customers report restricted to the VIP segment."""
     return reports.vip_customers(_enriched(spark, tables_dir))
 
 
@@ -161,27 +168,33 @@ def raw_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and share of every exact status text, showing what the completed filter drops."""
     return quality.value_breakdown(tables.orders_raw(spark, tables_dir), "status")
 
 
 def orphan_orders_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose customer or product is NULL or unknown, which the star join would drop."""
     orders, customers, products = tables.star_tables(spark, tables_dir)
     return quality.orphan_orders(orders, customers, products)
 
 
 def duplicate_orders_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids landed more than once: rows, distinct versions, first and last landing."""
     return dedupe.duplicate_keys_report(tables.orders_raw(spark, tables_dir))
 
 
 def segment_rule_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer rows whose stored segment breaks the id rule."""
     return quality.segment_rule_breaks(tables.customers_raw(spark, tables_dir))
 
 
 def parse_order_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order's money text as an exact amount, flagging present but unreadable text."""
     return quality.parsed_amounts(tables.orders_raw(spark, tables_dir))
 
 
 def amount_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose money text disagrees with quantity times price less discount."""
     return quality.amount_mismatches(tables.orders_raw(spark, tables_dir))
 
 
@@ -207,14 +220,17 @@ def udf_order_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw order row once; corrected versions all stay."""
     return dedupe.distinct_rows(tables.orders_raw(spark, tables_dir))
 
 
 def latest_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current state of each order: its last landed version."""
     return dedupe.latest_versions(tables.orders_raw(spark, tables_dir))
 
 
 def dedupe_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One whole customer row per id, so repeated dimension rows stop multiplying orders."""
     return dedupe.one_row_per_key(tables.customers_raw(spark, tables_dir), "customer_id")
 
 
@@ -241,18 +257,22 @@ def skew_join_salted(spark: SparkSession, tables_dir: str, buckets: int = 8) ->
 
 
 def key_skew_profile(spark: SparkSession, tables_dir: str, key: str = "customer_id", top_n: int = 20) -> DataFrame:
+    """The heaviest keys with their share of rows and ratio to the median key."""
     return profile.key_skew_profile(tables.orders_raw(spark, tables_dir), key, top_n)
 
 
 def partition_skew_profile(spark: SparkSession, tables_dir: str, key: str = "customer_id", n: int = 200) -> DataFrame:
+    """Rows per hash bucket of a key and the max-to-median ratio, flagging skew."""
     return profile.partition_skew_profile(spark, tables.orders_raw(spark, tables_dir), key, n)
 
 
 def approx_key_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct keys, the largest count and approximate percentiles of rows per customer."""
     return approx.key_count_quantiles(tables.orders_raw(spark, tables_dir), "customer_id")
 
 
 def approx_heavy_hitters(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Customers carrying at least ``share`` of all orders, found without a full per-key count."""
     return approx.heavy_hitters(tables.orders_raw(spark, tables_dir), "customer_id", share)
 
 
@@ -260,72 +280,89 @@ def approx_heavy_hitters(spark: SparkSession, tables_dir: str, share: float = 0.
 
 
 def salary_above(spark: SparkSession, tables_dir: str, threshold: int = 60000) -> DataFrame:
+    """Employees earning more than ``threshold``."""
     return staff.salary_above(tables.employees(spark, tables_dir), threshold)
 
 
 def it_salary_above(spark: SparkSession, tables_dir: str, threshold: int = 60000, department: str = "IT") -> DataFrame:
+    """Employees of one department earning more than ``threshold``."""
     return staff.department_salary_above(tables.employees(spark, tables_dir), threshold, department)
 
 
 def it_or_finance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees in IT or Finance, department text compared exactly."""
     return staff.in_departments(tables.employees(spark, tables_dir), ("IT", "Finance"))
 
 
 def salary_bonus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 10% bonus column and the total that builds on it."""
     return staff.salary_bonus(tables.employees(spark, tables_dir))
 
 
 def salary_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee's pay labelled High, Medium or Low, first matching rule wins."""
     return staff.salary_bands(tables.employees(spark, tables_dir))
 
 
 def total_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row total of all salaries."""
     return staff.total_salary(tables.employees(spark, tables_dir))
 
 
 def department_salary_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total salary per department, largest first."""
     return staff.department_salary_totals(tables.employees(spark, tables_dir))
 
 
 def department_avg_salary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean salary per department, missing salaries ignored."""
     return staff.department_avg_salary(tables.employees(spark, tables_dir))
 
 
 def departments_avg_above(spark: SparkSession, tables_dir: str, threshold: float = 60000) -> DataFrame:
+    """Departments whose mean salary exceeds ``threshold``."""
     return staff.departments_avg_above(tables.employees(spark, tables_dir), threshold)
 
 
 def salary_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headcount per department and salary band."""
     return staff.salary_band_counts(tables.employees(spark, tables_dir))
 
 
 def department_salary_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headcount, total, mean and maximum salary per department, largest payroll first."""
     return staff.department_salary_ranking(tables.employees(spark, tables_dir))
 
 
 def department_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts joined to their department names, strategy left to the engine."""
     return staff.department_join(tables.dept_customers(spark, tables_dir), tables.departments(spark, tables_dir))
 
 
 def department_broadcast_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The department join with the lookup shipped to every task once proven small."""
     return staff.department_broadcast_join(
         tables.dept_customers(spark, tables_dir), tables.departments(spark, tables_dir)
     )
 
 
 def literal_lookup_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts joined to a literal three-row department lookup."""
     return staff.literal_lookup_join(spark, tables.dept_customers(spark, tables_dir))
 
 
 def grade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean mark and grade per student; a mean of exactly 60 gets no grade."""
     return staff.grade_report(tables.marks(spark, tables_dir))
 
 
 def grade_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students per grade, the ungraded gap included."""
     return staff.grade_distribution(tables.marks(spark, tables_dir))
 
 
 def subject_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean mark, marks counted and distinct students per subject."""
     return staff.subject_averages(tables.marks(spark, tables_dir))
 
 
@@ -345,12 +382,14 @@ def csv_write_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parquet_write_even(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
+    """Orders written as ``n`` evenly filled Parquet files, read back."""
     path = scratch_path(spark, "orders-even")
     files.write_parquet_even(tables.orders_raw(spark, tables_dir), path, n)
     return files.read_parquet(spark, path, schemas.ORDERS_RAW)
 
 
 def parquet_write_single(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products written as exactly one Parquet file, read back."""
     path = scratch_path(spark, "products-single")
     files.write_parquet_single(tables.products_raw(spark, tables_dir), path)
     return files.read_parquet(spark, path, schemas.PRODUCTS_RAW)
@@ -394,6 +433,7 @@ def generate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def generate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products for the raw zone's scale, written as header CSV and read back."""
     n = generate.scaled_size(generate.PRODUCTS_AT_SCALE_1, raw_zone_scale(spark, tables_dir))
     path = scratch_path(spark, "generated-products")
     files.write_csv(generate.generate_products(spark, n), path)
