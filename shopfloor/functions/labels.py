@@ -97,10 +97,12 @@ def case_bands(
 
 
 def salary_level(salary: Column | str = "salary") -> Column:
+    """High from 70000, Medium from 55000, Low below; NA for a NULL salary."""
     return case_bands(salary, SALARY_BANDS, SALARY_BAND_DEFAULT)
 
 
 def grade(mean_mark: Column | str) -> Column:
+    """Distn above 70, pass above 60, Fail below 60; NULL at exactly 60 or for NULL."""
     return case_bands(mean_mark, GRADE_BANDS, None)
 
 

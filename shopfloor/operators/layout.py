@@ -52,6 +52,7 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
 
 
 def compaction_file_count(total_bytes: int, target_bytes: int = DEFAULT_TARGET_BYTES) -> int:
+    """Files needed to hold ``total_bytes`` at ``target_bytes`` each, at least one."""
     return max(1, math.ceil(total_bytes / target_bytes))
 
 

@@ -42,6 +42,7 @@ class GoldPaths:
 
 
 def gold_paths(gold_dir: str, baseline: bool = False) -> GoldPaths:
+    """Output folders of the gold reports under ``gold_dir``."""
     root = gold_dir.rstrip("/")
     if baseline:
         return GoldPaths(f"{root}/daily_summary_single", f"{root}/top_customers_full")
@@ -121,8 +122,10 @@ def read_daily_summary(spark: SparkSession, path: str, partitioned: bool = True)
 
 
 def read_top_customers(spark: SparkSession, path: str) -> DataFrame:
+    """A written top-customers report with its declared schema."""
     return spark.read.schema(schemas.TOP_CUSTOMERS).parquet(path)
 
 
 def read_full_customer_report(spark: SparkSession, path: str) -> DataFrame:
+    """A written full customer report with its declared schema."""
     return spark.read.schema(FULL_CUSTOMER_REPORT).parquet(path)

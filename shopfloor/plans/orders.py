@@ -55,10 +55,12 @@ def clean_orders(orders: DataFrame, status: str = COMPLETED) -> DataFrame:
 
 
 def customer_attributes(customers: DataFrame) -> DataFrame:
+    """The customer key with the attributes the reports attach."""
     return customers.select("customer_id", "segment", "country")
 
 
 def product_attributes(products: DataFrame) -> DataFrame:
+    """The product key with the attribute the reports attach."""
     return products.select("product_id", "category")
 
 

@@ -59,6 +59,7 @@ def monthly_region_revenue(enriched: DataFrame) -> DataFrame:
 
 
 def segment_revenue_summary(enriched: DataFrame) -> DataFrame:
+    """Revenue, orders and distinct customers per exact segment text."""
     return enriched.groupBy("segment").agg(*_revenue_aggs())
 
 

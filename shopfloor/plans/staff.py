@@ -23,16 +23,19 @@ LITERAL_DEPARTMENTS_SCHEMA = T.StructType(
 
 
 def salary_above(employees: DataFrame, threshold: int = 60000) -> DataFrame:
+    """Rows with salary strictly above ``threshold``; NULL salaries drop."""
     return employees.where(F.col("salary") > F.lit(threshold))
 
 
 def department_salary_above(
     employees: DataFrame, threshold: int = 60000, department: str = "IT"
 ) -> DataFrame:
+    """Rows of one exact department with salary strictly above ``threshold``."""
     return employees.where((F.col("salary") > F.lit(threshold)) & (F.col("department") == F.lit(department)))
 
 
 def in_departments(employees: DataFrame, departments: Sequence[str] = ("IT", "Finance")) -> DataFrame:
+    """Rows whose department text equals one of ``departments`` exactly."""
     cond = None
     for d in departments:
         c = F.col("department") == F.lit(d)
@@ -48,14 +51,17 @@ def salary_bonus(employees: DataFrame, rate: float = 0.10) -> DataFrame:
 
 
 def salary_bands(employees: DataFrame) -> DataFrame:
+    """Every row with its ``salary_level``."""
     return employees.withColumn("salary_level", salary_level("salary"))
 
 
 def total_salary(employees: DataFrame) -> DataFrame:
+    """One row: the sum of all non-NULL salaries, NULL when there are none."""
     return employees.agg(F.sum("salary").alias("total_sal"))
 
 
 def department_salary_totals(employees: DataFrame) -> DataFrame:
+    """Sum of salaries per exact department text, largest first, NULL last."""
     return (
         employees.groupBy("department")
         .agg(F.sum("salary").alias("dept_sal"))
@@ -64,6 +70,7 @@ def department_salary_totals(employees: DataFrame) -> DataFrame:
 
 
 def department_avg_salary(employees: DataFrame) -> DataFrame:
+    """Mean of non-NULL salaries per exact department text."""
     return employees.groupBy("department").agg(F.avg("salary").alias("avg_sal"))
 
 
@@ -73,6 +80,7 @@ def departments_avg_above(employees: DataFrame, threshold: float = 60000) -> Dat
 
 
 def salary_band_counts(employees: DataFrame) -> DataFrame:
+    """Rows per (department, salary level)."""
     return (
         salary_bands(employees)
         .groupBy("department", "salary_level")
@@ -143,6 +151,7 @@ def grade_distribution(marks: DataFrame) -> DataFrame:
 
 
 def subject_averages(marks: DataFrame) -> DataFrame:
+    """Mean of non-NULL marks, marks counted and distinct students per subject."""
     return marks.groupBy("subject").agg(
         F.avg("marks").alias("avg_marks"),
         F.count("marks").alias("mark_count"),

@@ -147,6 +147,7 @@ def write_parquet_clustered(df: DataFrame, path: str, key: Sequence[str], sort_b
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A Parquet folder, with ``schema`` when given instead of the files' own."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
 

@@ -16,5 +16,6 @@ def load(package: str, name: str) -> str:
 
 
 def available(package: str) -> list[str]:
+    """Names of the reference SQL files of ``package``."""
     folder = resources.files(package) / "sql"
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
