@@ -66,6 +66,11 @@ def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.approx_daily_summary(_enriched(spark, tables_dir))
 
 
+def approx_monthly_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers per month and region, estimated by merging daily HyperLogLog sketches."""
+    return reports.monthly_customers_from_sketches(reports.daily_customer_sketches(_enriched(spark, tables_dir)))
+
+
 def monthly_region_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, orders and distinct customers per calendar month and region."""
     return reports.monthly_region_revenue(_enriched(spark, tables_dir))

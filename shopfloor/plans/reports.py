@@ -49,6 +49,31 @@ def approx_daily_summary(enriched: DataFrame, rsd: float = APPROX_RSD) -> DataFr
     )
 
 
+# log2 of the HyperLogLog sketch size: 2**12 buckets, about 1.6% relative error.
+SKETCH_LG_K = 12
+
+
+def daily_customer_sketches(enriched: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per daily-summary group, a mergeable HyperLogLog sketch of its customers.
+
+    Sketches are small fixed-size binaries; stored beside the daily summary,
+    they let any coarser period's distinct customers be estimated by merging
+    them, without rereading orders.
+    """
+    return enriched.groupBy(*SUMMARY_KEYS).agg(
+        F.hll_sketch_agg("customer_id", lg_k).alias("customer_sketch")
+    )
+
+
+def monthly_customers_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Approximate distinct customers per month and region, from merged daily sketches."""
+    return (
+        sketches.withColumn("month", F.trunc("order_date", "month"))
+        .groupBy("month", "region")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("customer_sketch")).alias("approx_customers"))
+    )
+
+
 def monthly_region_revenue(enriched: DataFrame) -> DataFrame:
     """Revenue, orders and distinct customers per calendar month and region."""
     return (

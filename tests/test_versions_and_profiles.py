@@ -121,3 +121,13 @@ def test_duplicate_orders_report_brute_force(spark, odd):
     got = jobs.duplicate_orders_report(spark, odd).toPandas().set_index("order_id")
     assert set(got.index) == set(rows[rows >= 2].index)
     assert (got.row_count == rows[got.index]).all()
+
+
+def test_monthly_customers_from_merged_sketches(spark, sf001):
+    approx_df = jobs.approx_monthly_customers(spark, sf001)
+    exact = jobs.monthly_region_revenue(spark, sf001)
+    keys = ["month", "region"]
+    both = approx_df.join(exact, [approx_df[k].eqNullSafe(exact[k]) for k in keys]).toPandas()
+    assert len(both) == exact.count() == approx_df.count()
+    rel = (both.approx_customers - both.distinct_customers).abs() / both.distinct_customers
+    assert (rel <= 0.10).all()
