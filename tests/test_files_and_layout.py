@@ -199,3 +199,14 @@ def test_clustered_write_sorts_each_file_by_key(spark, odd, scratch):
         keys = [(r.customer_id, r.order_id is not None, r.order_id or 0) for r in spark.read.parquet(p).collect()]
         assert keys == sorted(keys)
     assert spark_rows(spark.read.parquet(f"{scratch}/c")) == spark_rows(rows)
+
+
+def test_strict_read_fails_on_a_short_row(spark, scratch):
+    header = ",".join(schemas.ORDER_COLUMNS)
+    good = "1,2,3,2024-01-01,2024-01-01 01:00:00.000000,NA,web,upi,COMPLETED,1,5.0,0.1,$4.5,2024-01-01 01:05:00.000000"
+    os.makedirs(f"{scratch}/short")
+    # Made-up malformed row for the test: the last two fields are missing.
+    open(f"{scratch}/short/part-0.csv", "w").write(f"{header}\n{good}\n{good.rsplit(',', 2)[0]}\n")
+    with pytest.raises(Exception):
+        files.read_csv_strict(spark, f"{scratch}/short", schemas.ORDERS_RAW)
+    assert files.read_csv_typed(spark, f"{scratch}/short", schemas.ORDERS_RAW).count() == 2
