@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from shopfloor import schemas
 from shopfloor.functions.udfs import udf_order_key as order_key_udf
 from shopfloor.operators import approx, dedupe, joins, layout, profile, quality
-from shopfloor.operators.joins import join_dimension
 from shopfloor.plans import generate, gold, staff
 from shopfloor.plans import orders as order_plans
 from shopfloor.plans import reports
@@ -99,12 +98,13 @@ def top_products(spark: SparkSession, tables_dir: str, k: int = 25) -> DataFrame
 def customer_signup_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and active customers by signup year and order year."""
     orders, customers, products = tables.star_tables(spark, tables_dir)
-    rows = join_dimension(
+    rows = order_plans.enrich_orders(
         order_plans.clean_orders(orders),
-        customers.select("customer_id", "signup_date"),
-        "customer_id",
+        customers,
+        products,
+        customer_columns=["signup_date"],
+        product_columns=[],
     )
-    rows = join_dimension(rows, products.select("product_id"), "product_id")
     return reports.customer_signup_cohorts(rows)
 
 

@@ -54,14 +54,18 @@ def clean_orders(orders: DataFrame, status: str = COMPLETED) -> DataFrame:
     )
 
 
-def customer_attributes(customers: DataFrame) -> DataFrame:
+CUSTOMER_ATTRIBUTES = ["segment", "country"]
+PRODUCT_ATTRIBUTES = ["category"]
+
+
+def customer_attributes(customers: DataFrame, columns=CUSTOMER_ATTRIBUTES) -> DataFrame:
     """The customer key with the attributes the reports attach."""
-    return customers.select("customer_id", "segment", "country")
+    return customers.select("customer_id", *columns)
 
 
-def product_attributes(products: DataFrame) -> DataFrame:
+def product_attributes(products: DataFrame, columns=PRODUCT_ATTRIBUTES) -> DataFrame:
     """The product key with the attribute the reports attach."""
-    return products.select("product_id", "category")
+    return products.select("product_id", *columns)
 
 
 def enrich_orders(
@@ -72,15 +76,19 @@ def enrich_orders(
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     customer_strategy: str | None = None,
     buckets: int = 8,
+    customer_columns=CUSTOMER_ATTRIBUTES,
+    product_columns=PRODUCT_ATTRIBUTES,
 ) -> DataFrame:
     """Attach ``segment``, ``country`` and ``category``; orphan orders drop.
 
     Each dimension is pruned to its key and the attributes used, then joined
     with ``strategy`` (``auto``: broadcast when proven small, else shuffle).
     ``customer_strategy`` overrides the strategy of the customer join, for
-    example ``salted`` for a hot customer key.
+    example ``salted`` for a hot customer key. Other attribute lists attach
+    other dimension columns in place of the report ones.
     """
-    cust, prod = customer_attributes(customers), product_attributes(products)
+    cust = customer_attributes(customers, customer_columns)
+    prod = product_attributes(products, product_columns)
     cust_strategy, prod_strategy = customer_strategy or strategy, strategy
     auto = [d for d, s in ((cust, cust_strategy), (prod, prod_strategy)) if s == "auto"]
     if auto:
@@ -92,7 +100,7 @@ def enrich_orders(
             prod_strategy = "broadcast" if fits[id(prod)] else "shuffle"
     with_customers = join_dimension(clean, cust, "customer_id", strategy=cust_strategy, buckets=buckets)
     with_products = join_dimension(with_customers, prod, "product_id", strategy=prod_strategy)
-    return with_products.select(*ENRICHED_COLUMNS)
+    return with_products.select(*CLEAN_COLUMNS, *customer_columns, *product_columns)
 
 
 def enriched_orders(
