@@ -43,12 +43,14 @@ def _keys(on: str | Sequence[str]) -> list[str]:
 def _payload_column(df: DataFrame) -> Column:
     parts: list[Column] = [F.count(F.lit(1)) * F.lit(_ROW_OVERHEAD)]
     for field in df.schema.fields:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            parts.append(F.coalesce(F.sum(F.length(F.col(field.name)).cast("long")), F.lit(0)))
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            parts.append(F.coalesce(F.sum(F.length(F.to_json(F.col(field.name)))), F.lit(0)))
+        col, dtype = F.col(field.name), field.dataType
+        if isinstance(dtype, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.sum(F.octet_length(col).cast("long")), F.lit(0)))
+        elif isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+            parts.append(F.coalesce(F.sum(F.octet_length(F.to_json(col)).cast("long")), F.lit(0)))
         else:
-            parts.append(F.count(F.lit(1)) * F.lit(_FIXED_WIDTH))
+            width = 2 * _FIXED_WIDTH if isinstance(dtype, T.DecimalType) and dtype.precision > 18 else _FIXED_WIDTH
+            parts.append(F.count(F.lit(1)) * F.lit(width))
     total = parts[0]
     for p in parts[1:]:
         total = total + p
@@ -56,10 +58,11 @@ def _payload_column(df: DataFrame) -> Column:
 
 
 def payload_bytes(df: DataFrame) -> int:
-    """Exact upper estimate of a DataFrame's in-memory size, from one pass.
+    """A DataFrame's in-memory payload in bytes, measured in one pass.
 
-    Counts a fixed width per numeric or date value plus the length of every
-    text value. Runs one aggregation, cheap for a pruned dimension.
+    Counts a per-row overhead, a fixed width per numeric or date value (16
+    bytes for wide decimals) and the UTF-8 bytes of every text value. Runs
+    one aggregation, cheap for a pruned dimension.
     """
     return payload_bytes_of([df])[0]
 

@@ -149,3 +149,8 @@ def test_several_sides_measured_in_one_job(spark):
     a = spark.range(0, 10).select(F.col("id").alias("k"))
     b = spark.range(0, 5).select(F.col("id").alias("k"), F.lit("ab").alias("t"))
     assert joins.payload_bytes_of([a, b]) == [10 * 24, 5 * (24 + 2)]
+
+
+def test_payload_counts_text_in_bytes(spark):
+    df = spark.createDataFrame([("é",), ("ab",)], "t string")
+    assert joins.payload_bytes(df) == 2 * 16 + 2 + 2
