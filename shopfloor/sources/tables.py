@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor import schemas
+from shopfloor.sources.files import read_csv_typed
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -59,3 +60,22 @@ def star_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
         customers_raw(spark, tables_dir),
         products_raw(spark, tables_dir),
     )
+
+
+def csv_star_tables(
+    spark: SparkSession,
+    raw_dir: str,
+    orders_schema=schemas.ORDERS_GENERATED,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The star schema from a header-CSV raw zone (``orders/``, ``customers/``, ``products/``).
+
+    Every folder is read with its declared schema, matched by position, so
+    there is no inference pass; pass ``schemas.ORDERS_RAW`` for landed orders
+    that carry ``ingest_ts``.
+    """
+    root = raw_dir.rstrip("/")
+    return (
+        read_csv_typed(spark, f"{root}/orders", orders_schema),
+        read_csv_typed(spark, f"{root}/customers", schemas.CUSTOMERS_RAW),
+        read_csv_typed(spark, f"{root}/products", schemas.PRODUCTS_RAW),
+    )
