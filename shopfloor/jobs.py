@@ -234,6 +234,11 @@ def latest_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe.latest_versions(tables.orders_raw(spark, tables_dir))
 
 
+def order_status_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders with several landed versions, counted by their first and last status."""
+    return dedupe.status_corrections(tables.orders_raw(spark, tables_dir))
+
+
 def dedupe_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One whole customer row per id, so repeated dimension rows stop multiplying orders."""
     return dedupe.one_row_per_key(tables.customers_raw(spark, tables_dir), "customer_id")
