@@ -131,3 +131,16 @@ def test_monthly_customers_from_merged_sketches(spark, sf001):
     assert len(both) == exact.count() == approx_df.count()
     rel = (both.approx_customers - both.distinct_customers).abs() / both.distinct_customers
     assert (rel <= 0.10).all()
+
+
+def test_validation_routes_every_row_to_exactly_one_table(spark, odd, scratch):
+    from shopfloor.operators import quality
+
+    orders = tables.orders_raw(spark, odd)
+    path = quality.route_orders(orders, f"{scratch}/routed")
+    valid = quality.read_valid(spark, path)
+    bad = quality.read_quarantine(spark, path)
+    assert valid.columns == orders.columns
+    assert spark_rows(valid.unionByName(bad.drop("reason"))) == spark_rows(orders)
+    reasons = {r.reason for r in bad.select("reason").distinct().collect()}
+    assert reasons == {"null_order_id", "bad_status", "bad_amount"}
