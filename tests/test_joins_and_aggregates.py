@@ -154,3 +154,18 @@ def test_several_sides_measured_in_one_job(spark):
 def test_payload_counts_text_in_bytes(spark):
     df = spark.createDataFrame([("é",), ("ab",)], "t string")
     assert joins.payload_bytes(df) == 2 * 16 + 2 + 2
+
+
+def test_group_stats_and_sort_desc(spark):
+    # The six-employee example: three departments of two.
+    df = spark.createDataFrame(
+        [(1, "IT", 60000), (2, "HR", 50000), (3, "IT", 75000), (4, "Finance", 65000), (5, "HR", 55000), (6, "Finance", 80000)],
+        "id long, department string, salary long",
+    )
+    stats = aggregates.sort_desc(aggregates.group_stats(df, "department", "salary"), "sum", "department").collect()
+    assert [tuple(r) for r in stats] == [
+        ("Finance", 2, 145000, 72500.0, 80000),
+        ("IT", 2, 135000, 67500.0, 75000),
+        ("HR", 2, 105000, 52500.0, 55000),
+    ]
+    assert [r.id for r in aggregates.top_k(df, "salary", 2, "id").collect()] == [6, 3]
