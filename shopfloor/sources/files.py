@@ -50,6 +50,11 @@ _WRITE_OPTIONS = {
 }
 
 
+def csv_read_options() -> dict[str, str]:
+    """The reader options of this module's CSV layout, for other readers (streams)."""
+    return dict(_CSV_OPTIONS)
+
+
 def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
     """Overwrite ``path`` with header CSV, optionally as ``files`` even parts."""
     out = df.repartition(files) if files else df
