@@ -153,8 +153,9 @@ def test_gold_job_layout_and_release(spark, odd, scratch):
     regions = sorted(os.path.basename(p) for p in glob.glob(f"{paths.daily_summary}/region=*"))
     assert "region=NA" in regions and "region=__HIVE_DEFAULT_PARTITION__" in regions
     assert 1 < len(_data_files(paths.customers)) <= 5
-    leftovers = glob.glob(os.path.join(spark.sparkContext.getCheckpointDir(), "shopfloor", "enriched-orders-*"))
-    assert leftovers == []
+    scratch_root = os.path.join(spark.sparkContext.getCheckpointDir().removeprefix("file:"), "shopfloor")
+    assert os.path.isdir(scratch_root)
+    assert glob.glob(os.path.join(scratch_root, "enriched-orders-*")) == []
     # A rerun replaces both outputs whole.
     gold.gold_reports(spark, orders, customers, products, f"{scratch}/gold", customer_files=5)
     summary = gold.read_daily_summary(spark, paths.daily_summary)
@@ -180,7 +181,8 @@ def test_gold_job_with_a_cached_join_writes_the_same_reports(spark, odd, scratch
     assert spark_rows(gold.read_top_customers(spark, written.customers)) == spark_rows(
         gold.read_top_customers(spark, cached.customers)
     )
-    assert all(not rdd.is_cached for rdd in spark.sparkContext._jsc.getPersistentRDDs().values())
+    # The shared join was persisted for the two reports and released afterwards.
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
 
 
 def test_array_helpers(spark):
