@@ -169,3 +169,12 @@ def test_group_stats_and_sort_desc(spark):
         ("HR", 2, 105000, 52500.0, 55000),
     ]
     assert [r.id for r in aggregates.top_k(df, "salary", 2, "id").collect()] == [6, 3]
+
+
+def test_salted_summary_joins_on_key_and_salt(spark, sf001):
+    from shopfloor import jobs
+
+    plan = jobs.salted_daily_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [customer_id" in plan and "_salt" in plan
+    assert "Generate explode(" in plan  # the salt list, folded to a constant array
+    assert "BroadcastHashJoin" in plan  # the small product dimension is still broadcast
