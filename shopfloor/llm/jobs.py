@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import lines, pii, search, shingles, tokens, vectors
+from shopfloor.llm import licences, lines, mixing, pii, quality, search, sharding, shingles, tokens, vectors
+from shopfloor.session import scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -63,3 +64,45 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.expr(written(basic)), 256).alias("base_sha256"),
         F.expr(written("spans")).alias("spans"),
     )
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents dealt into 40 shards of nearly equal bytes."""
+    placed = sharding.assign_shards(spark, read(spark, tables_dir, "documents"), scratch_path(spark, "slot-map"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "map_version",
+    )
+
+
+def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices of all documents."""
+    return licences.licence_notices(spark, read(spark, tables_dir, "documents"))
+
+
+def held_out(id_col: str = "doc_id") -> Column:
+    """Whether a document's label is kept from training: every fifth, by checksum of its id."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality scores of all documents, learned from four fifths of the labels."""
+    labels = read(spark, tables_dir, "labels").where(~held_out())
+    scores = quality.score_quality(spark, read(spark, tables_dir, "documents"), labels)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+# Wanted shares of tokens by language.
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
+
+
+def language_rates(spark: SparkSession, docs: DataFrame, tables_dir: str, keep_all: bool = False) -> DataFrame:
+    """Mixing rates of documents by language, learned from the labelled ones."""
+    languages = read(spark, tables_dir, "documents").select("doc_id", F.col("lang").alias("domain"))
+    labelled = languages.join(read(spark, tables_dir, "labels").select("doc_id"), "doc_id", "left_semi")
+    return mixing.mixing_rates(spark, docs, labelled, LANGUAGE_WEIGHTS, keep_all=keep_all)
+
+
+def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rates of all documents under which each language has its wanted share of tokens."""
+    return language_rates(spark, read(spark, tables_dir, "documents"), tables_dir)

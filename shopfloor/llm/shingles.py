@@ -55,6 +55,7 @@ class _Powers:
 
 
 _Powers.values[WHITE] = 0
+_Powers.values[65:91] = _Powers.values[97:123]
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -64,28 +65,35 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each text.
+def joined_bytes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, each followed by a line break, and where each text begins and the last ends."""
+    data = [(t or "").encode("utf-8", "replace") for t in texts]
+    return np.frombuffer(b"\n".join([*data, b""]), np.uint8), np.cumsum([0, *(len(d) + 1 for d in data)])
 
-    Words are runs without ASCII white space, A to Z in lower case. A text
-    with fewer words than a shingle has its whole sequence as the only one;
-    a text without words has none.
-    """
-    data = [(t or "").encode("utf-8", "replace").lower() for t in texts]
-    ends = np.cumsum([len(d) + 1 for d in data])
-    flat = np.frombuffer(b"\n".join(data) + b"\n", np.uint8)
+
+def word_hashes(flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word in joined texts, A to Z in lower case, and the bounds of the texts in words."""
     white = WHITE[flat]
-    starts = np.flatnonzero(~white & np.concatenate([[True], white[:-1]]))
+    starts = np.flatnonzero(~white & np.append(True, white[:-1]))
     if not len(starts):
-        return [np.zeros(0, np.uint64)] * len(texts)
+        return np.zeros(0, np.uint64), np.zeros(len(bounds), int)
     ups, downs = _Powers.upto(len(flat))
     h = np.add.reduceat(_Powers.values[flat] * ups[: len(flat)], starts) * downs[starts]
-    h = mixed(h)
+    return mixed(h), np.searchsorted(starts, bounds)
+
+
+def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
+    """The sorted distinct shingle hashes of each text.
+
+    Words are runs without ASCII white space. A text with fewer words than a
+    shingle has its whole sequence as the only one; a text without words has
+    none.
+    """
+    h, bounds = word_hashes(*joined_bytes(texts))
     rolled = np.zeros(len(h), np.uint64)
     for i in range(words):
         shifted = h[i:] * np.uint64(2 * i + 3)
         rolled[: len(shifted)] = mixed(rolled[: len(shifted)] + shifted)
-    bounds = np.searchsorted(starts, np.concatenate([[0], ends]))
     out = []
     for a, b in zip(bounds[:-1], bounds[1:], strict=True):
         if b - a >= words:
