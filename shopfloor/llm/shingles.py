@@ -7,8 +7,8 @@ bounds the overlap that a query can have with any member. Only groups that pass
 the bound are opened.
 
 A linked pair shares at least one of the first few tokens of each set, in any
-order that is the same for all sets, so the matrix needs those tokens only.
-Tokens that occur often come last in that order.
+order that is the same for all sets, so only those tokens are joined, rarest
+first. The bound comes from columns of hashed bits, one for each document or group.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from shopfloor.operators.layout import materialize, release
 
 # Texts are hashed together in parts of about this many bytes.
 PART_BYTES = 1 << 20
-SKETCH_BITS = 20
+SKETCH_BITS = 22
 ID_LIST_BYTES = 16 * 1024 * 1024
 GROUP_ROWS = 64
 
@@ -117,29 +117,58 @@ def least_overlap(n: int | np.ndarray, percent: int) -> int | np.ndarray:
     return -(-percent * n // 100)
 
 
-def frequent_buckets(docs: DataFrame, words: int) -> np.ndarray:
-    """One bit for each hash bucket: whether far more tokens fall into it than on average.
+def token_frequencies(docs: DataFrame, words: int) -> np.ndarray:
+    """How often the tokens of each hash bucket occur in all texts, on a scale of 16 steps per doubling.
 
-    Every task counts all its tokens and names its full buckets; their sums
-    decide. The result only orders tokens, so collisions do no harm.
+    Every task adds up its own sketch of fixed size; the sketches are summed
+    in slices. The result only orders tokens, so collisions do no harm.
     """
-    size = 1 << SKETCH_BITS
+    size, slices = 1 << SKETCH_BITS, 64
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = np.zeros(size, np.int64)
+        held = np.zeros(size, np.int32)
         for rows in batches:
             for part in in_parts(rows):
                 tokens = np.concatenate(shingle_sets(part["text"].tolist(), words))
                 np.add.at(held, (tokens & np.uint64(size - 1)).astype(np.int64), 1)
-        full = np.flatnonzero(held > 4 * held.mean() + 4)
-        yield pd.DataFrame({"bucket": np.append(full, -1), "n": np.append(held[full], held.sum())})
-
-    sums = docs.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    total = F.broadcast(sums.where("bucket = -1").select(F.col("n").alias("total")))
-    full = sums.where("bucket >= 0").join(total, F.col("n") > 4 * F.col("total") / size).select("bucket").toPandas()
+        if held.any():
+            kind = next(k for k in (np.uint8, np.uint16, np.uint32) if held.max() <= np.iinfo(k).max)
+            parts = held.astype(kind).reshape(slices, -1)
+            yield pd.DataFrame({"slice": range(slices), "width": kind(0).itemsize, "counts": [p.tobytes() for p in parts]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(size // slices, np.int64)
+        for width, counts in zip(rows["width"], rows["counts"], strict=True):
+            total += np.frombuffer(counts, f"u{width}")
+        steps = np.minimum(16 * np.log2(total + 1), 65535).astype(np.uint16)
+        return pd.DataFrame({"slice": rows["slice"].iloc[:1], "steps": [steps.tobytes()]})
+
+    sketches = docs.select("text").mapInPandas(count, "slice int, width int, counts binary")
+    sums = sketches.groupBy("slice").applyInPandas(add, "slice int, steps binary").toPandas().sort_values("slice")
+    return np.frombuffer(b"".join(sums["steps"]), np.uint16) if len(sums) else np.zeros(size, np.uint16)
+
+
+def column_bits(tokens: np.ndarray) -> bytes:
+    """A document's column of the token-group matrix: one bit per hashed token, about a quarter of them set."""
+    size = max(64, 1 << (4 * len(tokens) - 1).bit_length()) if len(tokens) else 64
     bits = np.zeros(size, bool)
-    bits[full["bucket"].to_numpy(np.int64)] = True
-    return np.packbits(bits)
+    bits[(tokens & np.uint64(size - 1)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def folded(bits: np.ndarray, size: int) -> np.ndarray:
+    """A column over fewer buckets."""
+    return np.bitwise_or.reduce(bits.reshape(-1, size)) if len(bits) > size else bits
+
+
+def most_overlap(a: bytes, n: int, b: bytes) -> int:
+    """Upper bound on how many of a set's n tokens are in another set or union, from their columns.
+
+    A bit that only the first column has stands for a token that the other lacks.
+    """
+    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    size = min(len(x), len(y))
+    return n - int(np.bitwise_count(folded(x, size) & ~folded(y, size)).sum())
 
 
 def jaccard(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -178,52 +207,88 @@ def similar_documents(
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_kind = texts.schema["id"].dataType.simpleString()
-    often = frequent_buckets(texts, words)
+    often = token_frequencies(texts, words)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits, low = np.unpackbits(often).astype(bool), np.uint64((1 << SKETCH_BITS) - 1)
+        low = np.uint64((1 << SKETCH_BITS) - 1)
         for rows in batches:
             for part in in_parts(rows):
                 out = []
                 for tokens in shingle_sets(part["text"].tolist(), words):
                     n = len(tokens)
-                    late = bits[(tokens & low).astype(np.int64)]
-                    first = np.concatenate([tokens[~late], tokens[late]])[: n - least_overlap(n, percent) + 1]
+                    rarest = np.argsort(often[(tokens & low).astype(np.int64)], kind="stable")
+                    first = tokens[rarest[: n - least_overlap(n, percent) + 1]]
                     digest = xxhash.xxh3_128_digest(tokens.tobytes()) if n else None
-                    out.append((n, digest, first.view(np.int64)))
-                yield pd.DataFrame(out, columns=["n", "digest", "first"]).assign(id=part["id"].to_numpy())
+                    out.append((n, digest, first.view(np.int64), column_bits(tokens)))
+                yield pd.DataFrame(out, columns=["n", "digest", "first", "bits"]).assign(id=part["id"].to_numpy())
 
-    table, _ = materialize(
-        spark, texts.mapInPandas(index, f"n long, digest binary, first array<bigint>, id {id_kind}"), "shingles"
+    table, table_path = materialize(
+        spark,
+        texts.mapInPandas(index, f"n long, digest binary, first array<bigint>, bits binary, id {id_kind}"),
+        "shingles",
     )
     # Equal sets: the smallest id stands for all of them.
-    sets = (
-        table.where("digest is not null and id is not null").groupBy("digest")
-        .agg(F.min(F.struct("id", "n", "first")).alias("r"), F.count("*").alias("copies"))
+    known = table.where("digest is not null and id is not null")
+    leaders = known.groupBy("digest").agg(F.min("id").alias("other"), F.count("*").alias("copies"))
+    copies, _ = materialize(
+        spark,
+        known.select("id", "digest").join(leaders.where("copies > 1"), "digest").where("id != other").select("id", "other"),
+        "copies",
     )
-    copies = (
-        table.where("id is not null").join(sets.where("copies > 1").select("digest", F.col("r.id").alias("other")), "digest")
-        .where("id != other").select("id", "other")
-    )
-    tokens = sets.select(F.explode("r.first").alias("token"), F.col("r.id").alias("id"), F.col("r.n").alias("n"))
+    sets = known.join(broadcast_if_small(copies.select("id"), ID_LIST_BYTES), "id", "left_anti")
+    columns = sets.select("id", "n", "bits")
+    tokens = sets.select(F.explode("first").alias("token"), "id")
     shared = tokens.groupBy("token").agg(F.min("id").alias("hub"), F.max("id").alias("top")).where("hub < top")
     rows, rows_path = materialize(spark, tokens.join(shared.select("token", "hub"), "token"), "shared-tokens")
-    members = rows.select("id").distinct()
-    held, held_path = materialize(spark, _token_sets(texts, members, words, id_kind), "token-sets")
 
     pairs = rows.where("id != hub").select("id", F.col("hub").alias("other")).distinct()
-    near, _ = materialize(spark, _verified(pairs, held, percent), "near-pairs")
+    near, _ = materialize(spark, _linked(spark, pairs, columns, texts, words, percent), "near-pairs")
     stars = connected_components(spark, near)
-    found = _across_groups(spark, rows, stars, held, percent, id_kind)
+    asked = _group_pairs(spark, rows, stars, columns, percent)
+    found, _ = materialize(spark, _linked(spark, asked, columns, texts, words, percent), "group-links")
     linked = connected_components(spark, near.union(found).union(copies))
     release(spark, rows_path)
-    release(spark, held_path)
-    return table.join(linked.withColumnRenamed("component", "c"), "id", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("c", "id").alias("component_id")
+    sizes, _ = materialize(spark, table.select("id", "n"), "shingle-counts")
+    release(spark, table_path)
+    return sizes.join(linked, "id", "left").select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
 
 
-def _token_sets(texts: DataFrame, ids: DataFrame, words: int, id_kind: str) -> DataFrame:
+def _linked(spark: SparkSession, pairs: DataFrame, columns: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (id, other) whose sets are similar enough.
+
+    Columns of the matrix rule out most pairs; the sets of the remaining ones
+    are built from their texts and compared exactly.
+    """
+
+    @F.pandas_udf("boolean")
+    def possible(a: pd.Series, m: pd.Series, b: pd.Series, n: pd.Series) -> pd.Series:
+        least = least_overlap(np.maximum(m, n), percent)
+        return pd.Series([
+            most_overlap(x, i, y) >= o and most_overlap(y, j, x) >= o for x, i, y, j, o in zip(a, m, b, n, least, strict=True)
+        ])
+
+    @F.pandas_udf("boolean")
+    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([
+            jaccard(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent) for x, y in zip(a, b, strict=True)
+        ])
+
+    other = columns.select(F.col("id").alias("other"), F.col("n").alias("m"), F.col("bits").alias("b"))
+    close = F.least("n", "m") * 100 >= percent * F.greatest("n", "m")
+    left, _ = materialize(
+        spark,
+        pairs.join(columns, "id").join(other, "other").where(close).where(possible("bits", "n", "b", "m")).select("id", "other"),
+        "possible-pairs",
+    )
+    ids = left.select("id").union(left.select("other")).distinct()
+    held, _ = materialize(spark, _token_sets(texts, ids, words), "token-sets")
+    second = held.select(F.col("id").alias("other"), F.col("tokens").alias("b"))
+    return left.join(held, "id").join(second, "other").where(similar("tokens", "b")).select("id", "other")
+
+
+def _token_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """``id`` and ``tokens`` (sorted 64-bit hashes) of the texts with the given ids."""
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -233,67 +298,44 @@ def _token_sets(texts: DataFrame, ids: DataFrame, words: int, id_kind: str) -> D
                 yield pd.DataFrame({"id": part["id"].to_numpy(), "tokens": [s.tobytes() for s in sets]})
 
     wanted = texts.join(broadcast_if_small(ids, ID_LIST_BYTES), "id", "left_semi")
-    return wanted.mapInPandas(build, f"id {id_kind}, tokens binary")
-
-
-def _verified(pairs: DataFrame, held: DataFrame, percent: int) -> DataFrame:
-    """The pairs (id, other) whose sets are similar enough."""
-
-    @F.pandas_udf("boolean")
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([jaccard(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent) for x, y in zip(a, b, strict=True)])
+    return wanted.mapInPandas(build, f"id {texts.schema['id'].dataType.simpleString()}, tokens binary")
 
-    size = F.octet_length("tokens")
-    mine = held.select("id", F.col("tokens").alias("a"), size.alias("na"))
-    other = held.select(F.col("id").alias("other"), F.col("tokens").alias("b"), size.alias("nb"))
-    close = 100 * F.least("na", "nb").cast("long") >= percent * F.greatest("na", "nb").cast("long")
-    return pairs.join(mine, "id").join(other, "other").where(close).where(similar("a", "b")).select("id", "other")
 
+def _group_pairs(spark: SparkSession, rows: DataFrame, stars: DataFrame, columns: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents of different groups, for the groups that a document's bound opens.
 
-def _across_groups(spark: SparkSession, rows: DataFrame, stars: DataFrame, held: DataFrame, percent: int, id_kind: str) -> DataFrame:
-    """Links between documents of different groups, one for each query and group that it links with.
-
-    A group holds at most about GROUP_ROWS documents of one component, so
-    its union of tokens stays small.
+    A group holds about GROUP_ROWS documents of one component at most, so its
+    union of tokens stays small.
     """
+    sizes = stars.groupBy("component").agg((F.count("*") + 1).alias("size"))
     placed = rows.join(stars, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed_tokens = (
         placed.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
         .where("lo < hi").select("token")
     )
-    open_rows, _ = materialize(spark, placed.join(mixed_tokens, "token"), "open-tokens")
-    sizes = stars.groupBy("component").agg((F.count("*") + 1).alias("size"))
     part = F.pmod(F.xxhash64("id"), F.ceil(F.coalesce("size", F.lit(1)) / GROUP_ROWS)).cast("int")
-    grouped = open_rows.join(sizes, "component", "left").withColumn("part", part)
-    matrix = grouped.select("token", F.col("component").alias("g"), F.col("part").alias("p")).distinct()
-    # A pair of groups meets once: the one with the larger component asks.
-    asks = (
-        grouped.join(matrix, "token").where("component > g").select("id", "component", "g", "p").distinct()
-    )
-    members = grouped.select(F.col("component").alias("g"), F.col("part").alias("p"), "id").distinct()
-    busy = asks.groupBy("g", "p").agg(F.ceil(F.count("*") / 1024).cast("int").alias("salts"))
-    asking = (
-        asks.join(busy, ["g", "p"]).withColumn("salt", F.pmod(F.xxhash64("id"), F.col("salts")).cast("int"))
-        .join(held, "id").select("g", "p", "salt", "id", "tokens")
-    )
-    asked = (
-        members.join(busy, ["g", "p"]).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-        .join(held, "id").select("g", "p", "salt", F.col("id").alias("member"), F.col("tokens").alias("own"))
+    grouped, _ = materialize(
+        spark,
+        placed.join(mixed_tokens, "token").join(sizes, "component", "left")
+        .select("token", "id", F.col("component").alias("g"), part.alias("p")),
+        "group-tokens",
     )
+    members = grouped.select("g", "p", "id").distinct()
 
-    def open_groups(queries: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.frombuffer(t, np.uint64) for t in group["own"]]
-        union = np.unique(np.concatenate(sets)) if sets else np.zeros(0, np.uint64)
-        found = []
-        for i, t in zip(queries["id"], queries["tokens"], strict=True):
-            q = np.frombuffer(t, np.uint64)
-            at = np.minimum(np.searchsorted(union, q), max(len(union) - 1, 0))
-            if len(union) and (union[at] == q).sum() >= least_overlap(len(q), percent):
-                hit = next((o for o, s in zip(group["member"], sets, strict=True) if jaccard(q, s, percent)), None)
-                if hit is not None:
-                    found.append((i, hit))
-        return pd.DataFrame(found, columns=["id", "other"])
-
-    key = ["g", "p", "salt"]
-    links = asking.groupBy(*key).cogroup(asked.groupBy(*key)).applyInPandas(open_groups, f"id {id_kind}, other {id_kind}")
-    return materialize(spark, links, "group-links")[0]
+    def unite(group: pd.DataFrame) -> pd.DataFrame:
+        found = [np.frombuffer(b, np.uint64) for b in group["bits"]]
+        size = min(map(len, found))
+        union = np.bitwise_or.reduce([folded(b, size) for b in found])
+        return pd.DataFrame({"g": group["g"].iloc[:1], "p": group["p"].iloc[:1], "union": [union.tobytes()]})
+
+    @F.pandas_udf("boolean")
+    def opens(bits: pd.Series, n: pd.Series, union: pd.Series) -> pd.Series:
+        return pd.Series([most_overlap(b, m, u) >= least_overlap(m, percent) for b, m, u in zip(bits, n, union, strict=True)])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    unions = members.join(columns, "id").groupBy("g", "p").applyInPandas(unite, f"g {kind}, p int, union binary")
+    # A pair of groups meets once: the one with the larger component asks.
+    matrix = grouped.select("token", F.col("g").alias("to"), F.col("p").alias("q")).distinct()
+    asks = grouped.join(matrix, "token").where("g > to").select("id", F.col("to").alias("g"), F.col("q").alias("p")).distinct()
+    opened = asks.join(columns, "id").join(unions, ["g", "p"]).where(opens("bits", "n", "union")).select("id", "g", "p")
+    return opened.join(members.withColumnRenamed("id", "other"), ["g", "p"]).select("id", "other")
