@@ -244,8 +244,7 @@ def similar_documents(
     pairs = rows.where("id != hub").select("id", F.col("hub").alias("other")).distinct()
     near, _ = materialize(spark, _linked(spark, pairs, columns, texts, words, percent), "near-pairs")
     stars = connected_components(spark, near)
-    asked = _group_pairs(spark, rows, stars, columns, percent)
-    found, _ = materialize(spark, _linked(spark, asked, columns, texts, words, percent), "group-links")
+    found, _ = materialize(spark, _group_links(spark, rows, stars, columns, texts, words, percent), "group-links")
     linked = connected_components(spark, near.union(found).union(copies))
     release(spark, rows_path)
     sizes, _ = materialize(spark, table.select("id", "n"), "shingle-counts")
@@ -301,11 +300,13 @@ def _token_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     return wanted.mapInPandas(build, f"id {texts.schema['id'].dataType.simpleString()}, tokens binary")
 
 
-def _group_pairs(spark: SparkSession, rows: DataFrame, stars: DataFrame, columns: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents of different groups, for the groups that a document's bound opens.
+def _group_links(
+    spark: SparkSession, rows: DataFrame, stars: DataFrame, columns: DataFrame, texts: DataFrame, words: int, percent: int
+) -> DataFrame:
+    """One link (id, other) for each document and group of another component that it links with.
 
     A group holds about GROUP_ROWS documents of one component at most, so its
-    union of tokens stays small.
+    union of tokens stays small. Groups are opened only where the bound allows.
     """
     sizes = stars.groupBy("component").agg((F.count("*") + 1).alias("size"))
     placed = rows.join(stars, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -317,25 +318,61 @@ def _group_pairs(spark: SparkSession, rows: DataFrame, stars: DataFrame, columns
     grouped, _ = materialize(
         spark,
         placed.join(mixed_tokens, "token").join(sizes, "component", "left")
-        .select("token", "id", F.col("component").alias("g"), part.alias("p")),
+        .select("token", "id", F.col("component").alias("g"), part.alias("p"), F.col("size").isNull().alias("alone")),
         "group-tokens",
     )
-    members = grouped.select("g", "p", "id").distinct()
+    members = grouped.select("g", "p", "id", "alone").distinct()
 
     def unite(group: pd.DataFrame) -> pd.DataFrame:
         found = [np.frombuffer(b, np.uint64) for b in group["bits"]]
         size = min(map(len, found))
         union = np.bitwise_or.reduce([folded(b, size) for b in found])
-        return pd.DataFrame({"g": group["g"].iloc[:1], "p": group["p"].iloc[:1], "union": [union.tobytes()]})
+        sizes = {"smallest": [group["n"].min()], "largest": [group["n"].max()]}
+        return pd.DataFrame({"g": group["g"].iloc[:1], "p": group["p"].iloc[:1], "union": [union.tobytes()], **sizes})
 
     @F.pandas_udf("boolean")
-    def opens(bits: pd.Series, n: pd.Series, union: pd.Series) -> pd.Series:
-        return pd.Series([most_overlap(b, m, u) >= least_overlap(m, percent) for b, m, u in zip(bits, n, union, strict=True)])
+    def opens(bits: pd.Series, n: pd.Series, union: pd.Series, smallest: pd.Series) -> pd.Series:
+        least = least_overlap(np.maximum(n, smallest), percent)
+        return pd.Series([most_overlap(b, m, u) >= o for b, m, u, o in zip(bits, n, union, least, strict=True)])
 
     kind = rows.schema["id"].dataType.simpleString()
-    unions = members.join(columns, "id").groupBy("g", "p").applyInPandas(unite, f"g {kind}, p int, union binary")
+    bits = members.join(columns, "id")
+    unions = bits.where("not alone").groupBy("g", "p").applyInPandas(unite, f"g {kind}, p int, union binary, smallest long, largest long")
+    unions = unions.union(bits.where("alone").select("g", "p", "bits", F.col("n"), F.col("n")))
+    near_size = (F.col("n") * 100 >= percent * F.col("smallest")) & (F.col("largest") * 100 >= percent * F.col("n"))
     # A pair of groups meets once: the one with the larger component asks.
     matrix = grouped.select("token", F.col("g").alias("to"), F.col("p").alias("q")).distinct()
     asks = grouped.join(matrix, "token").where("g > to").select("id", F.col("to").alias("g"), F.col("q").alias("p")).distinct()
-    opened = asks.join(columns, "id").join(unions, ["g", "p"]).where(opens("bits", "n", "union")).select("id", "g", "p")
-    return opened.join(members.withColumnRenamed("id", "other"), ["g", "p"]).select("id", "other")
+    opened, _ = materialize(
+        spark,
+        asks.join(columns, "id").join(unions, ["g", "p"]).where(near_size)
+        .where(opens("bits", "n", "union", "smallest")).select("id", "g", "p"),
+        "opened-groups",
+    )
+    # Many documents may open one group; they are dealt out with a copy of it.
+    busy = opened.groupBy("g", "p").agg(F.ceil(F.count("*") / 256).cast("int").alias("salts"))
+    inside = members.join(busy, ["g", "p"]).select("g", "p", "salts", "id")
+    held, _ = materialize(
+        spark, _token_sets(texts, opened.select("id").union(inside.select("id")).distinct(), words), "token-sets"
+    )
+    asking = (
+        opened.join(busy, ["g", "p"]).withColumn("salt", F.pmod(F.xxhash64("id"), F.col("salts")).cast("int"))
+        .join(held, "id").select("g", "p", "salt", "id", "tokens")
+    )
+    asked = (
+        inside.join(held, "id").withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+        .select("g", "p", "salt", F.col("id").alias("member"), F.col("tokens").alias("own"))
+    )
+
+    def compare(queries: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
+        sets = [(i, np.frombuffer(t, np.uint64)) for i, t in zip(group["member"], group["own"], strict=True)]
+        found = []
+        for i, t in zip(queries["id"], queries["tokens"], strict=True):
+            q = np.frombuffer(t, np.uint64)
+            hit = next((m for m, own in sets if jaccard(q, own, percent)), None)
+            if hit is not None:
+                found.append((i, hit))
+        return pd.DataFrame(found, columns=["id", "other"])
+
+    key = ["g", "p", "salt"]
+    return asking.groupBy(*key).cogroup(asked.groupBy(*key)).applyInPandas(compare, f"id {kind}, other {kind}")
