@@ -59,10 +59,17 @@ def row_salt(cols: list[Column | str], buckets: int) -> Column:
     return hash_bucket(cols, buckets, salt="salt")
 
 
+# Every digit that a timestamp holds, so that rows a microsecond apart differ.
+_DIGEST_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def row_digest(cols: list[Column | str]) -> Column:
     """128-bit digest of whole rows (as hex) that tells NULL from empty text.
 
     Serialising the row as JSON keeps field boundaries and NULLs apart;
     de-duplicating on the digest keeps streaming state small.
     """
-    return F.md5(F.to_json(F.struct(*[_col(c) for c in cols])))
+    return F.md5(F.to_json(F.struct(*[_col(c) for c in cols]), _DIGEST_OPTIONS))

@@ -63,11 +63,14 @@ def parse_ok(text: Column | str) -> Column:
 
 
 def net_amount(quantity: Column | str, unit_price: Column | str, discount: Column | str) -> Column:
-    """``quantity × price × (1 − discount)`` on two-place decimals, half up to cents."""
-    price = _col(unit_price).cast("decimal(12,2)")
-    disc = _col(discount).cast("decimal(4,2)")
+    """``quantity × price × (1 − discount)`` on two-place decimals, half up to cents.
+
+    NULL where a value is missing or too large for its decimal.
+    """
+    price = _col(unit_price).try_cast("decimal(12,2)")
+    disc = _col(discount).try_cast("decimal(4,2)")
     gross = _col(quantity).cast("decimal(10,0)") * price * (F.lit(1).cast("decimal(1,0)") - disc)
-    return F.round(gross, 2).cast(MONEY)
+    return F.round(gross, 2).try_cast(MONEY)
 
 
 def format_money(amount: Column | str) -> Column:

@@ -85,12 +85,13 @@ def compact_files(
 
 
 def _scaled(col: Column, lo: float, hi: float, bits: int) -> Column:
-    """A column's value mapped linearly onto ``[0, 2**bits - 1]``."""
+    """A column's value mapped linearly onto ``[0, 2**bits - 1]``; NULL stays NULL."""
     top = (1 << bits) - 1
     if hi <= lo:
-        return F.lit(0).cast("long")
+        return F.when(col.isNotNull(), F.lit(0).cast("long"))
     frac = (col.cast("double") - F.lit(lo)) / F.lit(hi - lo)
-    return F.least(F.greatest(F.floor(frac * F.lit(top)), F.lit(0)), F.lit(top)).cast("long")
+    # least and greatest skip NULL, so it is kept apart.
+    return F.when(col.isNotNull(), F.least(F.greatest(F.floor(frac * F.lit(top)), F.lit(0)), F.lit(top)).cast("long"))
 
 
 def zorder_key(cols: Sequence[Column], bits: int) -> Column:
@@ -135,11 +136,12 @@ def zorder_cluster(df: DataFrame, path: str, columns: Sequence[str] = ("customer
     """Write ``df`` as ``files`` Parquet files holding consecutive Z-order key ranges.
 
     Range partitioning samples the key to cut ``files`` even ranges; rows
-    sort by the key inside each file, NULL keys first.
+    sort by the key inside each file, NULL keys first. A hash of the row
+    breaks ties, so many rows with one key, or without any, fill several files.
     """
     keyed = with_zorder_key(df, columns)
     (
-        keyed.repartitionByRange(files, F.col("_zkey").asc_nulls_first())
+        keyed.repartitionByRange(files, F.col("_zkey").asc_nulls_first(), F.xxhash64(*[f"`{c}`" for c in df.columns]))
         .sortWithinPartitions(F.col("_zkey").asc_nulls_first())
         .drop("_zkey")
         .write.mode("overwrite")

@@ -56,8 +56,19 @@ def csv_read_options() -> dict[str, str]:
 
 
 def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Overwrite ``path`` with header CSV, optionally as ``files`` even parts."""
-    out = df.repartition(files) if files else df
+    """Overwrite ``path`` with header CSV, optionally as ``files`` even parts.
+
+    Large files are read in splits that begin at line breaks, so text with a
+    line break is refused with an error instead of coming back as two rows.
+    """
+    refused = F.raise_error(F.lit("text with a line break cannot be written as CSV"))
+    checked = [
+        F.when(F.col(f"`{f.name}`").rlike(r"[\r\n]"), refused).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ]
+    out = df.select(*checked)
+    out = out.repartition(files) if files else out
     out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
@@ -85,7 +96,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
 def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Validate CSV against a declared schema, then return it.
 
-    Every file's header must name the schema's columns in order, every row
+    Every file's header must name the schema's columns in order and case, every row
     must have one field per column and every field must parse as its type;
     otherwise this raises. Validation reads every column of every row in
     one pass (a no-op sink), because a pruned read would skip the fields of
@@ -98,7 +109,13 @@ def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .schema(schema)
         .csv(path)
     )
-    strict.write.format("noop").mode("overwrite").save()
+    # Headers are compared as the session compares names.
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        strict.write.format("noop").mode("overwrite").save()
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
     return strict
 
 

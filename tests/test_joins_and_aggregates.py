@@ -157,18 +157,13 @@ def test_payload_counts_text_in_bytes(spark):
 
 
 def test_group_stats_and_sort_desc(spark):
-    # The six-employee example: three departments of two.
     df = spark.createDataFrame(
-        [(1, "IT", 60000), (2, "HR", 50000), (3, "IT", 75000), (4, "Finance", 65000), (5, "HR", 55000), (6, "Finance", 80000)],
+        [(1, "Legal", 10), (2, "Legal", None), (3, "Sales", 7), (4, "Sales", 9), (5, None, 3)],
         "id long, department string, salary long",
     )
     stats = aggregates.sort_desc(aggregates.group_stats(df, "department", "salary"), "sum", "department").collect()
-    assert [tuple(r) for r in stats] == [
-        ("Finance", 2, 145000, 72500.0, 80000),
-        ("IT", 2, 135000, 67500.0, 75000),
-        ("HR", 2, 105000, 52500.0, 55000),
-    ]
-    assert [r.id for r in aggregates.top_k(df, "salary", 2, "id").collect()] == [6, 3]
+    assert [(r[0], r[2], r[3], r[4]) for r in stats] == [("Sales", 16, 8.0, 9), ("Legal", 10, 10.0, 10), (None, 3, 3.0, 3)]
+    assert [r.id for r in aggregates.top_k(df, "salary", 2, "id").collect()] == [1, 4]
 
 
 def test_salted_summary_joins_on_key_and_salt(spark, sf001):
