@@ -238,7 +238,7 @@ def similar_documents(
     sets = known.join(broadcast_if_small(copies.select("id"), ID_LIST_BYTES), "id", "left_anti")
     columns = sets.select("id", "n", "bits")
     tokens = sets.select(F.explode("first").alias("token"), "id")
-    shared = tokens.groupBy("token").agg(F.min("id").alias("hub"), F.max("id").alias("top")).where("hub < top")
+    shared = tokens.groupBy("token").agg(F.min("id").alias("hub"), F.count("*").alias("held")).where("held > 1")
     rows, rows_path = materialize(spark, tokens.join(shared.select("token", "hub"), "token"), "shared-tokens")
 
     pairs = rows.where("id != hub").select("id", F.col("hub").alias("other")).distinct()
@@ -257,8 +257,8 @@ def similar_documents(
 def _linked(spark: SparkSession, pairs: DataFrame, columns: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (id, other) whose sets are similar enough.
 
-    Columns of the matrix rule out most pairs; the sets of the remaining ones
-    are built from their texts and compared exactly.
+    The sizes of the sets rule out most pairs, then the columns of the matrix;
+    the sets of the remaining ones are built from their texts and compared exactly.
     """
 
     @F.pandas_udf("boolean")
@@ -274,19 +274,31 @@ def _linked(spark: SparkSession, pairs: DataFrame, columns: DataFrame, texts: Da
             jaccard(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent) for x, y in zip(a, b, strict=True)
         ])
 
-    other = columns.select(F.col("id").alias("other"), F.col("n").alias("m"), F.col("bits").alias("b"))
     close = F.least("n", "m") * 100 >= percent * F.greatest("n", "m")
+    sizes = columns.select("id", "n")
+    sized, _ = materialize(
+        spark,
+        pairs.join(sizes, "id").join(sizes.select(F.col("id").alias("other"), F.col("n").alias("m")), "other").where(close),
+        "close-pairs",
+    )
+    first = _only(columns, sized.select("id")).select("id", "bits")
+    second = _only(columns, sized.select("other")).select(F.col("id").alias("other"), F.col("bits").alias("b"))
     left, _ = materialize(
         spark,
-        pairs.join(columns, "id").join(other, "other").where(close).where(possible("bits", "n", "b", "m")).select("id", "other"),
+        sized.join(first, "id").join(second, "other").where(possible("bits", "n", "b", "m")).select("id", "other"),
         "possible-pairs",
     )
-    ids = left.select("id").union(left.select("other")).distinct()
+    ids = left.select("id").union(left.select("other"))
     held, _ = materialize(spark, _token_sets(texts, ids, words), "token-sets")
     second = held.select(F.col("id").alias("other"), F.col("tokens").alias("b"))
     return left.join(held, "id").join(second, "other").where(similar("tokens", "b")).select("id", "other")
 
 
+def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with one of the given ids, picked before wide columns are shuffled."""
+    return rows.join(broadcast_if_small(ids.toDF("id").distinct(), ID_LIST_BYTES), "id", "left_semi")
+
+
 def _token_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """``id`` and ``tokens`` (sorted 64-bit hashes) of the texts with the given ids."""
 
@@ -296,8 +308,7 @@ def _token_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                 sets = shingle_sets(part["text"].tolist(), words)
                 yield pd.DataFrame({"id": part["id"].to_numpy(), "tokens": [s.tobytes() for s in sets]})
 
-    wanted = texts.join(broadcast_if_small(ids, ID_LIST_BYTES), "id", "left_semi")
-    return wanted.mapInPandas(build, f"id {texts.schema['id'].dataType.simpleString()}, tokens binary")
+    return _only(texts, ids).mapInPandas(build, f"id {texts.schema['id'].dataType.simpleString()}, tokens binary")
 
 
 def _group_links(
@@ -327,8 +338,7 @@ def _group_links(
         found = [np.frombuffer(b, np.uint64) for b in group["bits"]]
         size = min(map(len, found))
         union = np.bitwise_or.reduce([folded(b, size) for b in found])
-        sizes = {"smallest": [group["n"].min()], "largest": [group["n"].max()]}
-        return pd.DataFrame({"g": group["g"].iloc[:1], "p": group["p"].iloc[:1], "union": [union.tobytes()], **sizes})
+        return pd.DataFrame({"g": group["g"].iloc[:1], "p": group["p"].iloc[:1], "union": [union.tobytes()]})
 
     @F.pandas_udf("boolean")
     def opens(bits: pd.Series, n: pd.Series, union: pd.Series, smallest: pd.Series) -> pd.Series:
@@ -336,16 +346,22 @@ def _group_links(
         return pd.Series([most_overlap(b, m, u) >= o for b, m, u, o in zip(bits, n, union, least, strict=True)])
 
     kind = rows.schema["id"].dataType.simpleString()
-    bits = members.join(columns, "id")
-    unions = bits.where("not alone").groupBy("g", "p").applyInPandas(unite, f"g {kind}, p int, union binary, smallest long, largest long")
-    unions = unions.union(bits.where("alone").select("g", "p", "bits", F.col("n"), F.col("n")))
+    lengths = columns.select("id", "n")
+    spans = members.join(lengths, "id").groupBy("g", "p").agg(F.min("n").alias("smallest"), F.max("n").alias("largest"))
     near_size = (F.col("n") * 100 >= percent * F.col("smallest")) & (F.col("largest") * 100 >= percent * F.col("n"))
     # A pair of groups meets once: the one with the larger component asks.
     matrix = grouped.select("token", F.col("g").alias("to"), F.col("p").alias("q")).distinct()
     asks = grouped.join(matrix, "token").where("g > to").select("id", F.col("to").alias("g"), F.col("q").alias("p")).distinct()
+    asks, _ = materialize(spark, asks.join(lengths, "id").join(spans, ["g", "p"]).where(near_size).drop("largest"), "asked-groups")
+
+    wanted, _ = materialize(spark, members.join(asks.select("g", "p").distinct(), ["g", "p"]), "asked-members")
+    bits = wanted.join(_only(columns, wanted.select("id")), "id")
+    unions = bits.where("not alone").groupBy("g", "p").applyInPandas(unite, f"g {kind}, p int, union binary")
+    unions = unions.union(bits.where("alone").select("g", "p", "bits"))
+    asking_bits = _only(columns, asks.select("id")).select("id", "bits")
     opened, _ = materialize(
         spark,
-        asks.join(columns, "id").join(unions, ["g", "p"]).where(near_size)
+        asks.join(asking_bits, "id").join(unions, ["g", "p"])
         .where(opens("bits", "n", "union", "smallest")).select("id", "g", "p"),
         "opened-groups",
     )
@@ -353,7 +369,7 @@ def _group_links(
     busy = opened.groupBy("g", "p").agg(F.ceil(F.count("*") / 256).cast("int").alias("salts"))
     inside = members.join(busy, ["g", "p"]).select("g", "p", "salts", "id")
     held, _ = materialize(
-        spark, _token_sets(texts, opened.select("id").union(inside.select("id")).distinct(), words), "token-sets"
+        spark, _token_sets(texts, opened.select("id").union(inside.select("id")), words), "token-sets"
     )
     asking = (
         opened.join(busy, ["g", "p"]).withColumn("salt", F.pmod(F.xxhash64("id"), F.col("salts")).cast("int"))
