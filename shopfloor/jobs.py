@@ -131,6 +131,23 @@ def customer_order_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def customer_order_bridge_lookup(spark: SparkSession, tables_dir: str, customer_id: int | None = 1) -> DataFrame:
+    """All completed orders of one customer, read from the stored bridge of all customers."""
+    path = scratch_path(spark, "bridge-by-customer")
+    reports.write_bridge(reports.customer_order_bridge(_enriched(spark, tables_dir)), path)
+    return reports.orders_of_customer(spark, path, customer_id)
+
+
+def revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed revenue by month, region, category and channel with all subtotals."""
+    return reports.revenue_cube(_enriched(spark, tables_dir))
+
+
+def order_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every order with the time span in which it held."""
+    return dedupe.version_history(tables.orders_raw(spark, tables_dir))
+
+
 def daily_summary_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily summary over each order's last landed version."""
     orders, customers, products = tables.star_tables(spark, tables_dir)
@@ -409,7 +426,7 @@ def parquet_write_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders written one folder per region, read back with region last."""
     path = scratch_path(spark, "orders-by-region")
     files.write_parquet_partitioned(tables.orders_raw(spark, tables_dir), path, ["region"])
-    return files.read_parquet(spark, path, files.partitioned_schema(schemas.ORDERS_RAW, ["region"]))
+    return files.read_partitioned(spark, path, schemas.ORDERS_RAW)
 
 
 def zorder_cluster_orders(spark: SparkSession, tables_dir: str, files_count: int = 50) -> DataFrame:

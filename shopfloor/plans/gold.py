@@ -25,7 +25,7 @@ from shopfloor import schemas
 from shopfloor.operators.layout import materialize, release, shared_cache
 from shopfloor.plans import reports
 from shopfloor.plans.orders import enriched_orders
-from shopfloor.sources.files import partitioned_schema, write_parquet_partitioned, write_parquet_single
+from shopfloor.sources.files import read_partitioned, write_parquet_partitioned, write_parquet_single
 
 TOP_CUSTOMER_FILES = 50
 
@@ -117,8 +117,9 @@ def baseline_gold_reports(
 
 def read_daily_summary(spark: SparkSession, path: str, partitioned: bool = True) -> DataFrame:
     """A written daily summary with its declared column types and order."""
-    schema = partitioned_schema(schemas.DAILY_SUMMARY, ["region"]) if partitioned else schemas.DAILY_SUMMARY
-    return spark.read.schema(schema).parquet(path).select(*schemas.DAILY_SUMMARY.fieldNames())
+    if not partitioned:
+        return spark.read.schema(schemas.DAILY_SUMMARY).parquet(path)
+    return read_partitioned(spark, path, schemas.DAILY_SUMMARY).select(*schemas.DAILY_SUMMARY.fieldNames())
 
 
 def read_top_customers(spark: SparkSession, path: str) -> DataFrame:

@@ -7,12 +7,14 @@ a completed order whose amount is unreadable still counts but adds nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopfloor.functions.hashing import hash_bucket
 from shopfloor.functions.money import parse_money, to_report_double
 from shopfloor.operators.aggregates import sum_with_sample, top_k
 from shopfloor.plans.orders import keep_status
+from shopfloor.sources.files import write_parquet_partitioned
 
 SUMMARY_KEYS = ["order_date", "region", "category", "channel"]
 CUSTOMER_KEYS = ["customer_id", "segment"]
@@ -205,6 +207,45 @@ def customer_order_bridge(enriched: DataFrame) -> DataFrame:
     return enriched.where(F.col("order_id").isNotNull()).select("order_id", "customer_id").distinct()
 
 
+def revenue_cube(enriched: DataFrame) -> DataFrame:
+    """Revenue, orders and distinct customers for every subset of month, region, category and channel.
+
+    Rows first fold to one per combination and customer, so the sixteen
+    groupings repeat those instead of every order.
+    """
+    keys = ["month", "region", "category", "channel"]
+    folded = (
+        enriched.withColumn("month", F.trunc("order_date", "month")).groupBy(*keys, "customer_id")
+        .agg(F.sum("order_amount").alias("amount"), F.count("order_id").alias("orders"))
+    )
+    named = F.concat_ws(",", *[F.when(F.grouping(k) == 0, F.lit(k)) for k in keys])
+    return folded.cube(*keys).agg(
+        named.alias("grouped_by"),
+        to_report_double(F.sum("amount")).alias("total_revenue"),
+        F.sum("orders").alias("order_count"),
+        F.count_distinct("customer_id").alias("distinct_customers"),
+    ).select("grouped_by", *keys, "total_revenue", "order_count", "distinct_customers")
+
+
+# Folders of the stored customer-order bridge; a lookup reads one of them.
+BRIDGE_BUCKETS = 64
+
+
+def write_bridge(bridge: DataFrame, path: str, buckets: int = BRIDGE_BUCKETS) -> None:
+    """Store the customer-order bridge in folders by customer, sorted inside each file."""
+    placed = bridge.withColumn("bucket", hash_bucket(["customer_id"], buckets))
+    write_parquet_partitioned(placed, path, ["bucket"], ["customer_id", "order_id"])
+
+
+def orders_of_customer(
+    spark: SparkSession, path: str, customer_id: int | None, buckets: int = BRIDGE_BUCKETS
+) -> DataFrame:
+    """All bridge rows of one customer, from the one folder that can hold them."""
+    wanted = F.lit(customer_id).cast("long")
+    stored = spark.read.schema("order_id long, customer_id long, bucket int").parquet(path)
+    return stored.where((F.col("bucket") == hash_bucket([wanted], buckets)) & (F.col("customer_id") == wanted)).drop("bucket")
+
+
 def top_products(enriched: DataFrame, k: int = 25) -> DataFrame:
     """The ``k`` products with the most completed revenue."""
     totals = enriched.groupBy("product_id", "category").agg(

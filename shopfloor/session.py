@@ -114,6 +114,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under ``path``; none if it does not exist."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+
+
+def rename_path(spark: SparkSession, src: str, dst: str) -> None:
+    """Give a folder its final name in one step; an existing target is refused."""
+    hadoop_path, fs = _hadoop_path(spark, src)
+    target, _ = _hadoop_path(spark, dst)
+    if fs.exists(target) or not fs.rename(hadoop_path, target):
+        raise RuntimeError(f"could not rename {src} to {dst}")
+
+
+def require_disk_state(spark: SparkSession) -> None:
+    """Refuse a stream with growing state on a cluster that keeps it in the JVM heap."""
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    if not spark.sparkContext.master.startswith("local") and provider != ROCKSDB_STATE_STORE:
+        raise RuntimeError("this stream's state grows with its keys; build the session with rocksdb_state=True")
+
+
 def same_location(a: str, b: str) -> bool:
     """True when two folder paths name the same place or one contains the other."""
 

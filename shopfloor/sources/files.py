@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -136,13 +136,37 @@ def write_parquet_single(df: DataFrame, path: str) -> None:
     df.repartition(1).write.mode("overwrite").parquet(path)
 
 
+# Spark puts NULL and empty text into one folder. Empty text, the name of that
+# folder and text that begins with the mark are therefore stored behind a mark.
+_TEXT_MARK = "="
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _stored_text(col: Column) -> Column:
+    """A text value as its partition folder names it."""
+    marked = col.isin("", _NULL_FOLDER) | col.startswith(_TEXT_MARK)
+    return F.when(marked, F.concat(F.lit(_TEXT_MARK), col)).otherwise(col)
+
+
+def _read_back(stored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Partition values as they were before ``_stored_text``."""
+    for name in by:
+        if isinstance(stored.schema[name].dataType, T.StringType):
+            col = F.col(name)
+            text = F.when(col.startswith(_TEXT_MARK), F.substring(col, 2, 2**31 - 1)).otherwise(col)
+            stored = stored.withColumn(name, text)
+    return stored
+
+
 def write_parquet_partitioned(
     df: DataFrame,
     path: str,
     by: Sequence[str] = ("region",),
     sort_by: Sequence[str] = (),
 ) -> None:
-    """Overwrite ``path`` with one folder per value of ``by`` (NULL in its own folder).
+    """Overwrite ``path`` with one folder per value of ``by``, NULL apart from empty text.
+
+    ``read_partitioned`` returns every value as it was written.
 
     The rebalance hint groups rows by the partition columns and lets
     adaptive execution split an oversized value (such as a region holding
@@ -151,7 +175,8 @@ def write_parquet_partitioned(
     each file, so min/max statistics let readers skip row groups.
     """
     cols = list(by)
-    out = df.hint("rebalance", *cols)
+    texts = [c for c in cols if isinstance(df.schema[c].dataType, T.StringType)]
+    out = df.withColumns({c: _stored_text(F.col(c)) for c in texts}).hint("rebalance", *cols)
     if sort_by:
         out = out.sortWithinPartitions(*cols, *sort_by)
     out.write.mode("overwrite").partitionBy(*cols).parquet(path)
@@ -185,8 +210,8 @@ def partitioned_schema(schema: T.StructType, by: Sequence[str]) -> T.StructType:
 def read_partitioned(
     spark: SparkSession, path: str, schema: T.StructType, by: Sequence[str] = ("region",)
 ) -> DataFrame:
-    """A partitioned folder with its declared types; partition values stay text as written."""
-    return spark.read.schema(partitioned_schema(schema, by)).parquet(path)
+    """A partitioned folder with its declared types, partition columns last and as written."""
+    return _read_back(spark.read.schema(partitioned_schema(schema, by)).parquet(path), by)
 
 
 def read_parquet_pruned(
@@ -203,9 +228,9 @@ def read_parquet_pruned(
     listed and read; the date bounds reach the Parquet reader as pushed
     filters that skip row groups by their statistics.
     """
-    cond = F.col("region") == F.lit(region)
+    cond = F.col("region") == _stored_text(F.lit(region))
     if start is not None:
         cond = cond & (F.col("order_date") >= F.lit(start))
     if end is not None:
         cond = cond & (F.col("order_date") <= F.lit(end))
-    return read_partitioned(spark, path, schema, ["region"]).where(cond)
+    return _read_back(spark.read.schema(partitioned_schema(schema, ["region"])).parquet(path).where(cond), ["region"])

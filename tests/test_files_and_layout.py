@@ -75,6 +75,30 @@ def test_even_single_and_partitioned_writes(spark, odd, scratch):
     assert {"NA", "N/A", " EU", "APAC ", "na", None} <= regions
 
 
+def test_partitioned_text_comes_back_as_written(spark, scratch):
+    values = ["", None, "NA", "=", "=x", " ", "a/b", "__HIVE_DEFAULT_PARTITION__"]
+    rows = spark.createDataFrame(list(enumerate(values)), "id long, region string")
+    files.write_parquet_partitioned(rows, f"{scratch}/r", ["region"])
+    assert sorted(tuple(r) for r in files.read_partitioned(spark, f"{scratch}/r", rows.schema).collect()) == list(enumerate(values))
+
+
+def test_region_and_date_filters_and_bridge_lookups_prune_folders(spark, odd, scratch):
+    from shopfloor import jobs
+
+    rows = spark.sql("select id, if(id < 3, 'EU', '') region, date_add(date'2022-03-01', int(id % 3)) order_date from range(6)")
+    files.write_parquet_partitioned(rows, f"{scratch}/days", ["region", "order_date"])
+    back = files.read_partitioned(spark, f"{scratch}/days", rows.schema, ["region", "order_date"])
+    assert spark_rows(back.select(*rows.columns)) == spark_rows(rows)
+    day = back.where("region = 'EU' and order_date = date'2022-03-01'")
+    assert day.count() == 1
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    filters = plan[plan.index("PartitionFilters"):plan.index("PushedFilters")]
+    assert "region" in filters and "order_date" in filters
+    plan = jobs.customer_order_bridge_lookup(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bucket" in plan
+    assert jobs.customer_order_bridge_lookup(spark, odd, None).count() == 0
+
+
 def test_hot_partition_value_is_written_by_several_tasks(spark, odd, scratch):
     old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")

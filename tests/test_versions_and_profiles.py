@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from shopfloor import jobs, schemas
@@ -30,13 +31,36 @@ def test_merge_is_idempotent_and_order_free(spark, odd, scratch):
     path = f"{scratch}/current"
     early, late = orders.where(F.col("ingest_ts") <= cut), orders.where(F.col("ingest_ts") > cut)
     # Later rows merged first, then the earlier ones, then the later ones again.
-    dedupe.merge_latest(spark, late, path, buckets=16)
-    dedupe.merge_latest(spark, early, path, buckets=16)
-    dedupe.merge_latest(spark, late, path, buckets=16)
+    dedupe.merge_latest(spark, late, path)
+    dedupe.merge_latest(spark, early, path)
+    dedupe.merge_latest(spark, late, path)
     current = dedupe.read_current(spark, path, schemas.ORDERS_RAW)
     assert spark_rows(current) == spark_rows(dedupe.latest_versions(orders))
 
 
+def test_a_merge_stopped_before_its_new_base_counts_loses_nothing(spark, odd, scratch, monkeypatch):
+    orders = tables.orders_raw(spark, odd)
+    cut = orders.agg(F.percentile_approx("ingest_ts", 0.6)).first()[0]
+    path, expected = f"{scratch}/current", spark_rows(dedupe.latest_versions(orders))
+    late = orders.where(F.col("ingest_ts") > cut)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    dedupe.merge_latest(spark, orders.where(F.col("ingest_ts") <= cut), path, merges_per_base=2)
+    with monkeypatch.context() as patched:
+        patched.setattr(dedupe, "rename_path", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            dedupe.merge_latest(spark, late, path, merges_per_base=2)
+    assert dedupe._generation(spark, path) == 0
+    assert spark_rows(dedupe.read_current(spark, path, schemas.ORDERS_RAW)) == expected
+    dedupe.merge_latest(spark, late, path, merges_per_base=2)
+    assert dedupe._generation(spark, path) == 1
+    assert spark_rows(dedupe.read_current(spark, path, schemas.ORDERS_RAW)) == expected
+    dedupe.merge_latest(spark, late, path, merges_per_base=2)
+    assert spark_rows(dedupe.read_current(spark, path, schemas.ORDERS_RAW)) == expected
+
+
 def test_latest_versions_brute_force(spark, odd):
     pdf = _orders_pd(spark, odd).dropna(subset=["order_id"])
     last = pdf.groupby("order_id")["ingest_ts"].max()
