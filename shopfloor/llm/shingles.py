@@ -29,7 +29,9 @@ from shopfloor.operators.layout import materialize, release
 PART_BYTES = 1 << 20
 SKETCH_BITS = 22
 ID_LIST_BYTES = 16 * 1024 * 1024
+# A group of documents holds about so many rows and hashes at most.
 GROUP_ROWS = 64
+GROUP_TOKENS = 1 << 20
 
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -181,6 +183,15 @@ def jaccard(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(both) - shared)
 
 
+def similar_sets(query: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of some sets have a similarity of ``percent`` hundredths or more with a sorted one; none is empty."""
+    flat = np.concatenate(sets)
+    sizes = np.array([len(s) for s in sets])
+    places = np.minimum(np.searchsorted(query, flat), len(query) - 1)
+    shared = np.add.reduceat((query[places] == flat).astype(np.int64), np.cumsum(sizes) - sizes)
+    return 100 * shared >= percent * (len(query) + sizes - shared)
+
+
 def similar_documents(
     spark: SparkSession,
     docs: DataFrame,
@@ -219,12 +230,13 @@ def similar_documents(
                     rarest = np.argsort(often[(tokens & low).astype(np.int64)], kind="stable")
                     first = tokens[rarest[: n - least_overlap(n, percent) + 1]]
                     digest = xxhash.xxh3_128_digest(tokens.tobytes()) if n else None
-                    out.append((n, digest, first.view(np.int64), column_bits(tokens)))
-                yield pd.DataFrame(out, columns=["n", "digest", "first", "bits"]).assign(id=part["id"].to_numpy())
+                    smallest = int(tokens.view(np.int64)[0]) if n else 0
+                    out.append((n, digest, first.view(np.int64), smallest, column_bits(tokens)))
+                yield pd.DataFrame(out, columns=["n", "digest", "first", "smallest_hash", "bits"]).assign(id=part["id"].to_numpy())
 
     table, table_path = materialize(
         spark,
-        texts.mapInPandas(index, f"n long, digest binary, first array<bigint>, bits binary, id {id_kind}"),
+        texts.mapInPandas(index, f"n long, digest binary, first array<bigint>, smallest_hash long, bits binary, id {id_kind}"),
         "shingles",
     )
     # Equal sets: the smallest id stands for all of them.
@@ -236,7 +248,7 @@ def similar_documents(
         "copies",
     )
     sets = known.join(broadcast_if_small(copies.select("id"), ID_LIST_BYTES), "id", "left_anti")
-    columns = sets.select("id", "n", "bits")
+    columns = sets.select("id", "n", "smallest_hash", "bits")
     tokens = sets.select(F.explode("first").alias("token"), "id")
     shared = tokens.groupBy("token").agg(F.min("id").alias("hub"), F.count("*").alias("held")).where("held > 1")
     rows, rows_path = materialize(spark, tokens.join(shared.select("token", "hub"), "token"), "shared-tokens")
@@ -314,25 +326,53 @@ def _token_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
 def _group_links(
     spark: SparkSession, rows: DataFrame, stars: DataFrame, columns: DataFrame, texts: DataFrame, words: int, percent: int
 ) -> DataFrame:
-    """One link (id, other) for each document and group of another component that it links with.
+    """Links (id, other) between documents of different components, one for each component in a group at least.
 
-    A group holds about GROUP_ROWS documents of one component at most, so its
-    union of tokens stays small. Groups are opened only where the bound allows.
+    A component is a group; documents that link with nothing so far are grouped
+    by the smallest hash in their sets, which similar sets mostly share. Large
+    groups are split, so that their unions of tokens stay small. Groups are
+    opened only where the bound allows.
     """
-    sizes = stars.groupBy("component").agg((F.count("*") + 1).alias("size"))
+    kind = rows.schema["id"].dataType.simpleString()
     placed = rows.join(stars, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed_tokens = (
         placed.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
         .where("lo < hi").select("token")
     )
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.coalesce("size", F.lit(1)) / GROUP_ROWS)).cast("int")
-    grouped, _ = materialize(
+    spread, _ = materialize(spark, placed.join(mixed_tokens, "token").select("token", "id", "component"), "mixed-tokens")
+
+    linked = stars.select("component", F.lit(True).alias("linked")).distinct()
+    members = (
+        spread.select("id", "component").distinct().join(columns.select("id", "n", "smallest_hash"), "id")
+        .join(linked, "component", "left").withColumn("linked", F.col("linked").isNotNull())
+    )
+    alike = members.where("not linked").groupBy("smallest_hash").agg(F.min("id").alias("leader"))
+    members = members.join(alike, "smallest_hash", "left").withColumn("g", F.expr("if(linked, component, leader)"))
+    parts = members.groupBy("g").agg(
+        F.ceil(F.greatest(F.count("*") / GROUP_ROWS, F.sum("n") / GROUP_TOKENS)).alias("parts")
+    )
+    members, _ = materialize(
         spark,
-        placed.join(mixed_tokens, "token").join(sizes, "component", "left")
-        .select("token", "id", F.col("component").alias("g"), part.alias("p"), F.col("size").isNull().alias("alone")),
-        "group-tokens",
+        members.join(parts, "g")
+        .select("g", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("p"), "id", "component", "linked", "n"),
+        "group-members",
+    )
+    groups = members.groupBy("g", "p").agg(
+        F.min("n").alias("smallest"), F.max("n").alias("largest"), F.count("*").alias("held")
+    )
+
+    # A pair of groups meets once: the one with the larger key asks. Unlinked documents ask their own group too.
+    tokens = spread.select("token", "id").join(members, "id")
+    matrix = tokens.select("token", "g", "p").distinct().join(groups, ["g", "p"])
+    matrix = matrix.withColumnsRenamed({"g": "to", "p": "q"})
+    near_size = (F.col("n") * 100 >= percent * F.col("smallest")) & (F.col("largest") * 100 >= percent * F.col("n"))
+    asks, _ = materialize(
+        spark,
+        tokens.join(matrix, "token").where(near_size)
+        .where("g > to or (g = to and not linked and (p > q or (p = q and held > 1)))")
+        .select("id", "n", "component", F.col("to").alias("g"), F.col("q").alias("p"), "smallest", "held").distinct(),
+        "asked-groups",
     )
-    members = grouped.select("g", "p", "id", "alone").distinct()
 
     def unite(group: pd.DataFrame) -> pd.DataFrame:
         found = [np.frombuffer(b, np.uint64) for b in group["bits"]]
@@ -345,50 +385,41 @@ def _group_links(
         least = least_overlap(np.maximum(n, smallest), percent)
         return pd.Series([most_overlap(b, m, u) >= o for b, m, u, o in zip(bits, n, union, least, strict=True)])
 
-    kind = rows.schema["id"].dataType.simpleString()
-    lengths = columns.select("id", "n")
-    spans = members.join(lengths, "id").groupBy("g", "p").agg(F.min("n").alias("smallest"), F.max("n").alias("largest"))
-    near_size = (F.col("n") * 100 >= percent * F.col("smallest")) & (F.col("largest") * 100 >= percent * F.col("n"))
-    # A pair of groups meets once: the one with the larger component asks.
-    matrix = grouped.select("token", F.col("g").alias("to"), F.col("p").alias("q")).distinct()
-    asks = grouped.join(matrix, "token").where("g > to").select("id", F.col("to").alias("g"), F.col("q").alias("p")).distinct()
-    asks, _ = materialize(spark, asks.join(lengths, "id").join(spans, ["g", "p"]).where(near_size).drop("largest"), "asked-groups")
-
-    wanted, _ = materialize(spark, members.join(asks.select("g", "p").distinct(), ["g", "p"]), "asked-members")
-    bits = wanted.join(_only(columns, wanted.select("id")), "id")
-    unions = bits.where("not alone").groupBy("g", "p").applyInPandas(unite, f"g {kind}, p int, union binary")
-    unions = unions.union(bits.where("alone").select("g", "p", "bits"))
+    asked = members.select("g", "p", "id").join(asks.select("g", "p", "held").distinct(), ["g", "p"])
+    wanted, _ = materialize(spark, asked, "asked-members")
+    bits = wanted.join(_only(columns, wanted.select("id")).select("id", "bits"), "id")
+    unions = bits.where("held > 1").groupBy("g", "p").applyInPandas(unite, f"g {kind}, p int, union binary")
+    unions = unions.union(bits.where("held = 1").select("g", "p", "bits"))
     asking_bits = _only(columns, asks.select("id")).select("id", "bits")
     opened, _ = materialize(
         spark,
         asks.join(asking_bits, "id").join(unions, ["g", "p"])
-        .where(opens("bits", "n", "union", "smallest")).select("id", "g", "p"),
+        .where(opens("bits", "n", "union", "smallest")).select("id", "component", "g", "p"),
         "opened-groups",
     )
     # Many documents may open one group; they are dealt out with a copy of it.
     busy = opened.groupBy("g", "p").agg(F.ceil(F.count("*") / 256).cast("int").alias("salts"))
-    inside = members.join(busy, ["g", "p"]).select("g", "p", "salts", "id")
+    inside = members.join(busy, ["g", "p"]).select("g", "p", "salts", "id", "component")
     held, _ = materialize(
         spark, _token_sets(texts, opened.select("id").union(inside.select("id")), words), "token-sets"
     )
     asking = (
         opened.join(busy, ["g", "p"]).withColumn("salt", F.pmod(F.xxhash64("id"), F.col("salts")).cast("int"))
-        .join(held, "id").select("g", "p", "salt", "id", "tokens")
+        .join(held, "id").select("g", "p", "salt", "id", "component", "tokens")
     )
-    asked = (
+    answering = (
         inside.join(held, "id").withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-        .select("g", "p", "salt", F.col("id").alias("member"), F.col("tokens").alias("own"))
+        .select("g", "p", "salt", F.col("id").alias("other"), F.col("component").alias("its"), F.col("tokens").alias("own"))
     )
 
     def compare(queries: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
-        sets = [(i, np.frombuffer(t, np.uint64)) for i, t in zip(group["member"], group["own"], strict=True)]
         found = []
-        for i, t in zip(queries["id"], queries["tokens"], strict=True):
-            q = np.frombuffer(t, np.uint64)
-            hit = next((m for m, own in sets if jaccard(q, own, percent)), None)
-            if hit is not None:
-                found.append((i, hit))
+        if len(queries) and len(group):
+            sets = [np.frombuffer(t, np.uint64) for t in group["own"]]
+            for i, component, t in zip(queries["id"], queries["component"], queries["tokens"], strict=True):
+                near = similar_sets(np.frombuffer(t, np.uint64), sets, percent) & (group["its"] != component)
+                found += [(i, other) for other in group[near].drop_duplicates("its")["other"]]
         return pd.DataFrame(found, columns=["id", "other"])
 
     key = ["g", "p", "salt"]
-    return asking.groupBy(*key).cogroup(asked.groupBy(*key)).applyInPandas(compare, f"id {kind}, other {kind}")
+    return asking.groupBy(*key).cogroup(answering.groupBy(*key)).applyInPandas(compare, f"id {kind}, other {kind}")
