@@ -70,6 +70,24 @@ def approx_monthly_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_customers_from_sketches(reports.daily_customer_sketches(_enriched(spark, tables_dir)))
 
 
+def weekly_region_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers per week and region, from daily sketches that are stored first."""
+    sketches, _ = layout.materialize(spark, reports.daily_customer_sketches(_enriched(spark, tables_dir)), "daily-sketches")
+    return reports.weekly_customers_from_sketches(sketches)
+
+
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers scored from 1 to 5 by last order date, completed orders and revenue."""
+    completed = order_plans.clean_orders(tables.orders_raw(spark, tables_dir))
+    activity, _ = layout.materialize(spark, reports.customer_activity(completed), "customer-activity")
+    return reports.rfm_scores(activity)
+
+
+def month_end_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed revenue per order month and region as known at month end and as known now."""
+    return reports.month_end_restatement(tables.orders_raw(spark, tables_dir))
+
+
 def monthly_region_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, orders and distinct customers per calendar month and region."""
     return reports.monthly_region_revenue(_enriched(spark, tables_dir))
@@ -189,6 +207,13 @@ def raw_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def raw_zone_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, distinct and most frequent values and the range of every column of the star-schema tables."""
+    read = {"orders_raw": tables.orders_raw, "customers_raw": tables.customers_raw, "products_raw": tables.products_raw}
+    found = [profile.column_profile(table(spark, tables_dir), name) for name, table in read.items()]
+    return found[0].union(found[1]).union(found[2])
+
+
 def status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and share of every exact status text, showing what the completed filter drops."""
     return quality.value_breakdown(tables.orders_raw(spark, tables_dir), "status")

@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,3 +112,25 @@ def file_layout_profile(table: DataFrame, small_bytes: int = SMALL_FILE_BYTES) -
         .agg(F.count(F.lit(1)).alias("row_count"), F.max("file_bytes").alias("file_bytes"))
         .withColumn("is_small", F.col("file_bytes") < F.lit(small_bytes))
     )
+
+
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column: rows, NULLs, distinct values, rows of the most frequent value, and the range as text.
+
+    Each column is read and counted by value on its own, so a frequent value
+    is one row per task before the shuffle.
+    """
+
+    def profile(column: str) -> DataFrame:
+        known = F.col("value").isNotNull()
+        counts = df.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("held"))
+        return counts.agg(
+            F.coalesce(F.sum("held"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(~known, F.col("held"))), F.lit(0)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.coalesce(F.max(F.when(known, F.col("held"))), F.lit(0)).alias("top_count"),
+            F.min("value").cast("string").alias("min_value"),
+            F.max("value").cast("string").alias("max_value"),
+        ).select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"), "*")
+
+    return reduce(DataFrame.union, map(profile, df.columns))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions.hashing import hash_bucket
 from shopfloor.functions.money import parse_money, to_report_double
 from shopfloor.operators.aggregates import sum_with_sample, top_k
+from shopfloor.operators.scores import score_column, score_starts
 from shopfloor.plans.orders import keep_status
 from shopfloor.sources.files import write_parquet_partitioned
 
@@ -76,6 +77,69 @@ def monthly_customers_from_sketches(sketches: DataFrame) -> DataFrame:
     )
 
 
+def weekly_customers_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Approximate distinct customers per week (named by its Monday) and region, from merged daily sketches."""
+    return (
+        sketches.withColumn("week_start", F.trunc("order_date", "week"))
+        .groupBy("week_start", "region")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("customer_sketch")).alias("approx_customers"))
+    )
+
+
+def customer_activity(completed: DataFrame) -> DataFrame:
+    """Last order date, number of orders and exact revenue per customer of cleaned orders."""
+    return completed.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"),
+        F.count("order_id").alias("order_count"),
+        F.sum("order_amount").alias("revenue"),
+    )
+
+
+def rfm_scores(activity: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 for recency, frequency and revenue; reads ``activity`` several times."""
+    rated = {"recency_score": "last_order_date", "frequency_score": "order_count", "monetary_score": "revenue"}
+    return activity.select(
+        "customer_id", "last_order_date", "order_count", to_report_double(F.col("revenue")).alias("customer_revenue"),
+        *[score_column(column, score_starts(activity, column)).alias(name) for name, column in rated.items()],
+    )
+
+
+def month_end_restatement(orders: DataFrame) -> DataFrame:
+    """Completed orders and revenue per order month and region, at month end and now.
+
+    An order's state at a moment is its last row that had landed before; of
+    rows that landed together, the lowest in column order. Late rows and
+    corrections make the two sides differ.
+    """
+    rest = [c for c in orders.columns if c not in ("order_id", "ingest_ts")]
+    states = (
+        orders.where(F.col("order_id").isNotNull()).groupBy("order_id", "ingest_ts")
+        .agg(F.min(F.struct(*rest)).alias("row")).select("order_id", "ingest_ts", "row.*")
+        .withColumn("replaced", F.lead("ingest_ts").over(Window.partitionBy("order_id").orderBy("ingest_ts")))
+    )
+    month_end = F.add_months("month", 1).cast("timestamp_ntz")
+    counted = (
+        keep_status(states).where(F.col("order_date").isNotNull())
+        .withColumn("month", F.trunc("order_date", "month"))
+        .withColumn("amount", parse_money("order_amount_raw"))
+        .withColumn("current", F.col("replaced").isNull())
+        .withColumn("closed", (F.col("ingest_ts") < month_end) & (F.col("current") | (F.col("replaced") >= month_end)))
+        .where("current or closed")
+    )
+    sums = counted.groupBy("month", "region").agg(*[
+        out for side in ("closed", "current") for out in (
+            F.count_if(side).alias(f"{side}_orders"),
+            F.coalesce(F.sum(F.when(F.col(side), F.col("amount"))), F.lit(0)).alias(side),
+        )
+    ])
+    return sums.select(
+        "month", "region",
+        "closed_orders", to_report_double(F.col("closed")).alias("closed_revenue"),
+        "current_orders", to_report_double(F.col("current")).alias("current_revenue"),
+        to_report_double(F.col("current") - F.col("closed")).alias("revenue_change"),
+    )
+
+
 def monthly_region_revenue(enriched: DataFrame) -> DataFrame:
     """Revenue, orders and distinct customers per calendar month and region."""
     return (
