@@ -1,11 +1,10 @@
 """Removal of runs of lines that occurred earlier in a corpus.
 
-Each line is hashed. A window begins at every line and reaches as far as it
-needs to hold a minimum number of words; the line with the smallest hash in a
-window is a fingerprint. Two texts that share a run of lines with that many
-words share a whole window, so they also share a fingerprint. Fingerprints are
-joined with their earliest occurrence in the corpus, and each match is
-extended both ways over the lines between neighbouring fingerprints.
+A passage counts as repeated when it holds a minimum number of words. From each
+line, the shortest runs onward and back that hold so many are hashed. Every line
+of a longer repeated passage lies in one of these runs that is inside the passage,
+so deleting the runs with an earlier occurrence deletes the passage, whole and
+nothing else, wherever its parts stood before.
 """
 
 from __future__ import annotations
@@ -20,43 +19,25 @@ from pyspark.sql import functions as F
 from shopfloor.operators.layout import materialize
 
 
-def window_minima(hashes: list[bytes], words: list[int], min_words: int) -> list[int]:
-    """Positions of the smallest hash of each window, the rightmost of equal ones."""
-    picked, end, held = set(), 0, 0
-    queue: list[int] = []  # positions whose hashes ascend; the first is the minimum
-    head = 0
-    for start in range(len(hashes)):
-        while held < min_words and end < len(hashes):
-            while len(queue) > head and hashes[queue[-1]] >= hashes[end]:
-                queue.pop()
-            queue.append(end)
-            held += words[end]
-            end += 1
-        if held < min_words:
-            break
-        while queue[head] < start:
-            head += 1
-        picked.add(queue[head])
-        held -= words[start]
-    return sorted(picked)
-
-
-def chained(hashes: list[bytes]) -> list[int]:
-    """Hash of the first, the first two, ... lines: common prefixes have common items."""
-    state, out = xxhash.xxh3_64(), []
-    for h in hashes:
-        state.update(h)
-        out.append(state.intdigest() - (1 << 63))
-    return out
-
-
-def text_fingerprints(text: str, min_words: int) -> Iterator[tuple[bytes, int, list[int], list[int]]]:
-    """(hash, position, lines before, lines after) of each fingerprint; blank lines don't count."""
+def shortest_runs(words: list[int], min_words: int) -> Iterator[tuple[int, int]]:
+    """(first, last) line of the shortest runs with ``min_words`` words that begin or end at each line."""
+    first, held = 0, 0
+    for last, n in enumerate(words):
+        held += n
+        if held < min_words and first:
+            yield first - 1, last
+        while held >= min_words:
+            yield first, last
+            held -= words[first]
+            first += 1
+
+
+def hashed_runs(text: str, min_words: int) -> Iterator[tuple[bytes, int, int]]:
+    """(hash, first line, last line) of the shortest runs of a text; blank lines don't count."""
     lines = [s for line in text.split("\n") if (s := line.strip())]
     hashes = [xxhash.xxh3_128_digest(line.encode("utf-8", "replace")) for line in lines]
-    picked = window_minima(hashes, [len(line.split()) for line in lines], min_words)
-    for before, at, after in zip([-1, *picked], picked, [*picked[1:], len(lines)], strict=False):
-        yield hashes[at], at, chained(hashes[before + 1 : at][::-1]), chained(hashes[at + 1 : after])
+    for first, last in shortest_runs([len(line.split()) for line in lines], min_words):
+        yield xxhash.xxh3_128_digest(b"".join(hashes[first : last + 1])), first, last
 
 
 def without_lines(text: str, runs: list[tuple[int, int]]) -> str:
@@ -74,50 +55,42 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc
     """Delete every run of lines that occurred earlier, where it holds ``min_words`` words.
 
     Returns the input columns with shorter texts, and ``n_lines_removed``
-    (long). Earlier means a smaller id, or a higher place in the same text.
-    Lines are compared without white space at their ends; shorter repeats
-    stay, as do NULL and empty texts (0 lines removed). Of rows that share an
-    id, the smaller text hash comes first; equal rows are left alike. Rows
-    without an id come before all others.
-
-    A fingerprint is compared with its earliest occurrence only, so a line
-    that fills a third of the corpus costs one row per occurrence.
+    (long). Earlier means a smaller id, or a higher place in the same text
+    that does not overlap. Lines are compared without white space at their
+    ends; shorter repeats stay, as do NULL and empty texts (0 lines removed).
+    Of rows that share an id, the smaller text hash comes first; equal rows are
+    left alike. Rows without an id come before all others.
+
+    A run is compared with its earliest occurrence only, so a line that fills
+    a third of the corpus costs one row per occurrence.
     """
     own = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"))
 
-    def fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = [
-                (i, v, *f) for i, v, t in zip(rows["id"], rows["version"], rows["text"], strict=True)
-                for f in text_fingerprints(t, min_words)
+                (i, v, *run) for i, v, t in zip(rows["id"], rows["version"], rows["text"], strict=True)
+                for run in hashed_runs(t, min_words)
             ]
-            yield pd.DataFrame(found, columns=["id", "version", "line", "at", "before", "after"])
+            yield pd.DataFrame(found, columns=["id", "version", "hash", "first", "last"])
 
     id_kind = docs.schema[id_col].dataType.simpleString()
-    marks, _ = materialize(
+    places, _ = materialize(
         spark,
         docs.where(F.length(text_col) > 0).select(own.alias("o"), F.col(text_col).alias("text")).select("o.*", "text")
-        .mapInPandas(
-            fingerprints,
-            f"id {id_kind}, version long, line binary, at int, before array<bigint>, after array<bigint>",
-        ),
-        "line-marks",
+        .mapInPandas(hashed, f"id {id_kind}, version long, hash binary, first int, last int"),
+        "line-runs",
     )
-    place = F.struct("id", "version", "at")
-    first = (
-        marks.groupBy("line")
-        .agg(F.min(F.struct("id", "version", "at", "before", "after")).alias("first"), F.count("*").alias("n"))
+    earliest = (
+        places.groupBy("hash")
+        .agg(F.min(F.struct("id", "version", "first", "last")).alias("e"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    earliest = F.struct("first.id", "first.version", "first.at")
-    repeats = marks.join(first, "line").where(~place.eqNullSafe(earliest))
-    runs = repeats.select(
-        "id", "version",
-        F.struct(
-            (F.col("at") - F.size(F.array_intersect("before", "first.before"))).alias("first"),
-            (F.col("at") + F.size(F.array_intersect("after", "first.after"))).alias("last"),
-        ).alias("run"),
-    ).groupBy("id", "version").agg(F.collect_set("run").alias("_runs"))
+    runs = (
+        places.join(earliest, "hash")
+        .where("not (id <=> e.id and version = e.version) or first > e.last")
+        .groupBy("id", "version").agg(F.collect_set(F.struct("first", "last")).alias("_runs"))
+    )
 
     @F.pandas_udf("text string, removed long")
     def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shopfloor.llm import pii, tokens
-from shopfloor.llm.lines import drop_repeated_lines, window_minima
+from shopfloor.llm.lines import drop_repeated_lines, shortest_runs
 from shopfloor.llm.shingles import similar_documents
 from tests.llm.conftest import components, invented_words
 
@@ -95,19 +95,16 @@ def test_personal_data_in_long_texts_takes_linear_time(spark):
     assert {r["doc_id"]: len(r["spans"]) for r in pii.personal_data(df).collect()} == {0: 0, 1: 0, 2: 0, 3: 25_000, 4: 0}
 
 
-def test_windows_share_a_fingerprint_with_every_long_run():
+def test_shortest_runs_cover_every_long_run():
     rng = random.Random(4)
-    for _ in range(200):
-        run = [(bytes([rng.randrange(256)]), rng.randrange(1, 6)) for _ in range(8)]
-        if sum(w for _, w in run) < 10:
-            continue
-        marks = []
-        for _ in range(2):
-            side = [[(bytes([rng.randrange(256)]), rng.randrange(1, 6)) for _ in range(rng.randrange(6))] for _ in range(2)]
-            lines = side[0] + run + side[1]
-            picked = window_minima([h for h, _ in lines], [w for _, w in lines], 10)
-            marks.append({p - len(side[0]) for p in picked if 0 <= p - len(side[0]) < len(run)})
-        assert marks[0] & marks[1]
+    for _ in range(300):
+        words = [rng.randrange(1, 14 if rng.random() < 0.3 else 6) for _ in range(12)]
+        found = list(shortest_runs(words, 10))
+        assert len(set(found)) == len(found) and all(sum(words[a : b + 1]) >= 10 for a, b in found)
+        for first in range(12):
+            for last in range(first, 12):
+                inside = {i for a, b in found if first <= a and b <= last for i in range(a, b + 1)}
+                assert inside == (set(range(first, last + 1)) if sum(words[first : last + 1]) >= 10 else set())
 
 
 def test_later_repeated_lines_go(spark):
@@ -126,6 +123,12 @@ def test_later_repeated_lines_go(spark):
     assert drop_repeated_lines(spark, spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_short_lines_beside_different_long_lines_stay(spark):
+    rows = [(i, f"Short line {i % 5}\n" + " ".join(f"own{i}x{k}" for k in range(12)), None, 1) for i in range(60)]
+    got = drop_repeated_lines(spark, spark.createDataFrame(rows, DOCS)).collect()
+    assert {(r["doc_id"], r["text"], r["n_lines_removed"]) for r in got} == {(i, t, 0) for i, t, _, _ in rows}
+
+
 def similar_rows():
     rng = random.Random(8)
     rows, texts = [], []
