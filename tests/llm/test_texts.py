@@ -129,6 +129,17 @@ def test_short_lines_beside_different_long_lines_stay(spark):
     assert {(r["doc_id"], r["text"], r["n_lines_removed"]) for r in got} == {(i, t, 0) for i, t, _, _ in rows}
 
 
+def test_repeated_passages_around_frequent_lines_go_whole(spark):
+    rows = []
+    for i in range(8):
+        frequent = " ".join(f"often{i}x{k}" for k in range(12))
+        passage = f"before {i}\n{frequent}\nafter {i}"
+        rows += [(i, frequent, None, 1), (100 + i, passage, None, 1), (200 + i, f"own {i}\n{passage}\nend {i}", None, 1)]
+    got = {r["doc_id"]: r["text"] for r in drop_repeated_lines(spark, spark.createDataFrame(rows, DOCS)).collect()}
+    for i in range(8):
+        assert [got[i], got[100 + i], got[200 + i]] == [rows[3 * i][1], f"before {i}\nafter {i}", f"own {i}\nend {i}"]
+
+
 def similar_rows():
     rng = random.Random(8)
     rows, texts = [], []
