@@ -23,7 +23,18 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# Upper-case words after an account number match too; account_end finds where it ends.
 IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 NATIONAL_ID = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
 CONTEXT_CHARS = 48
@@ -56,6 +67,28 @@ def mod_97(iban: str) -> bool:
     return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
 
 
+def account_end(match: str) -> int | None:
+    """Where the valid account number at the start of a match ends: at a word's end, of its country's length if that is known."""
+    length = IBAN_LENGTHS.get(match[:2])
+    end = len(match)
+    while end > 0:
+        account = match[:end].replace(" ", "")
+        if (len(account) == length if length else 15 <= len(account) <= 34) and mod_97(account):
+            return end
+        end = match.rfind(" ", 0, end)
+    return None
+
+
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Valid account numbers, leftmost first; the search goes on right after each, or after a start that has none."""
+    m = IBAN.search(text)
+    while m:
+        end = account_end(m[0])
+        if end:
+            yield m.start(), m.start() + end
+        m = IBAN.search(text, m.start() + (end or 1))
+
+
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """Addresses, leftmost first; each begins with the whole run before its at sign."""
     end, at = 0, text.find("@")
@@ -84,9 +117,8 @@ def proposals(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text):
         if 10 <= sum(map(str.isdigit, m[0])) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if 15 <= len(account := m[0].replace(" ", "")) <= 34 and mod_97(account):
-            yield "iban", *m.span()
+    for start, end in accounts(text):
+        yield "iban", start, end
     for m in NATIONAL_ID.finditer(text):
         yield "national_id", *m.span()
 

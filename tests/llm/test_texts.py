@@ -72,6 +72,17 @@ def test_personal_data_spans():
     assert plain[0][3] < backed[0][3]
 
 
+# Published sample account numbers; no account has them.
+def test_account_numbers_end_before_other_words():
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for text, accounts in {
+        f"{german} BIC COBADEFFXXX": [german], f"{german} EUR 500": [german], f"{german} 7": [german],
+        f"REF AB12 {german} {british} OK": [german, british], "DE89370400440532013000 EUR": ["DE89370400440532013000"],
+        "DE89 3704 0044 0532 0130 01 BIC COBADEFFXXX": [], f"NO9386011117947 {british}": ["NO9386011117947", british],
+    }.items():
+        assert [text[a:b] for k, a, b, _ in pii.find_spans(text) if k == "iban"] == accounts, text
+
+
 def test_personal_data_spans_equal_plain_patterns():
     forms = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
