@@ -71,6 +71,22 @@ def test_licence_notices_are_found_and_named(spark):
     ]
 
 
+def test_licence_notices_inside_long_lines(spark):
+    rng = random.Random(7)
+    words = lambda n: " ".join(invented_words(rng, n))
+    rows = [doc(i, words(80)) for i in range(120)]
+    rows += [
+        doc(500, f"{words(250)} Released under the MIT License. {words(250)}"),
+        doc(501, f"{words(200)}. Licensed under CC BY-NC 4.0. {words(90)} Licensed under the BSD 3-Clause License. {words(9)}"),
+        doc(502, f"{words(200)} under the terms of the agreement {words(200)}"),
+    ]
+    found = licences.licence_notices(spark, spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r["doc_id"], r["line"], r["family"], r["notice"]) for r in found) == [
+        (500, 0, "mit", "Released under the MIT License."), (501, 0, "bsd", "Licensed under the BSD 3-Clause License."),
+        (501, 0, "cc-by-nc", "Licensed under CC BY-NC 4.0."),
+    ]
+
+
 def test_rates_meet_the_targets(spark):
     rng = random.Random(9)
     texts = {"a": "aeiou", "b": "bdfgk"}
