@@ -244,10 +244,10 @@ def similar_documents(
     leaders = known.groupBy("digest").agg(F.min("id").alias("other"), F.count("*").alias("copies"))
     copies, _ = materialize(
         spark,
-        known.select("id", "digest").join(leaders.where("copies > 1"), "digest").where("id != other").select("id", "other"),
+        known.select("id", "digest").join(leaders.where("copies > 1"), "digest").where("id != other").select("id", "digest", "other"),
         "copies",
     )
-    sets = known.join(broadcast_if_small(copies.select("id"), ID_LIST_BYTES), "id", "left_anti")
+    sets = known.join(broadcast_if_small(copies.select("id", "digest"), ID_LIST_BYTES), ["id", "digest"], "left_anti")
     columns = sets.select("id", "n", "smallest_hash", "bits")
     tokens = sets.select(F.explode("first").alias("token"), "id")
     shared = tokens.groupBy("token").agg(F.min("id").alias("hub"), F.count("*").alias("held")).where("held > 1")
@@ -257,7 +257,7 @@ def similar_documents(
     near, _ = materialize(spark, _linked(spark, pairs, columns, texts, words, percent), "near-pairs")
     stars = connected_components(spark, near)
     found, _ = materialize(spark, _group_links(spark, rows, stars, columns, texts, words, percent), "group-links")
-    linked = connected_components(spark, near.union(found).union(copies))
+    linked = connected_components(spark, near.union(found).union(copies.select("id", "other")))
     release(spark, rows_path)
     sizes, _ = materialize(spark, table.select("id", "n"), "shingle-counts")
     release(spark, table_path)

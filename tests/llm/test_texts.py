@@ -192,3 +192,10 @@ def test_similar_documents_of_odd_tables(spark):
     got = similar_documents(spark, spark.createDataFrame(rows, DOCS)).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"]) for r in got if r["doc_id"]) == [(3, 3), (5, 3), (5, 3)]
     assert [r["component_id"] for r in got if r["doc_id"] is None] == [None]
+
+
+def test_each_text_of_an_id_can_link(spark):
+    first, second = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(1, first), (7, first), (7, second), (9, second), (12, f"{second} more")]
+    got = similar_documents(spark, spark.createDataFrame([(i, t, None, 1) for i, t in rows], DOCS)).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in got} == {(1, 1), (7, 1), (9, 1), (12, 1)}
