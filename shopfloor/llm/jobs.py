@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import licences, lines, mixing, pii, quality, search, sharding, shingles, tokens, vectors
+from shopfloor.llm import licences, lines, mixing, periods, pii, quality, scoring, search, sharding, shingles, tokens, vectors, whitening
 from shopfloor.session import scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -106,3 +106,49 @@ def language_rates(spark: SparkSession, docs: DataFrame, tables_dir: str, keep_a
 def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rates of all documents under which each language has its wanted share of tokens."""
     return language_rates(spark, read(spark, tables_dir, "documents"), tables_dir)
+
+
+def run_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The periodic runs of documents: how many, the one with most periods, and digests of all runs and of the text without repeats."""
+    found = periods.periodic_runs(spark, docs).withColumn(
+        # Of runs with equally many periods the first one counts, then the one with the shorter period.
+        "best",
+        F.expr("""reduce(runs, cast(null as struct<start:bigint,length:bigint,period:bigint>), (b, r) ->
+            case when b is null or r.length * b.period > b.length * r.period then r
+                 when r.length * b.period = b.length * r.period and (r.start, r.period) < (b.start, b.period) then r
+                 else b end)"""),
+    )
+    by_start = "array_sort(transform(runs, r -> struct(r.start, r.period, r.length)))"
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.expr(f"array_join(transform({by_start}, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')"), 256)
+        .alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str, components: int = 4) -> DataFrame:
+    """All embeddings on their four strongest components, one row for each, with figures of the fit."""
+    rows, model = whitening.whiten(spark, read(spark, tables_dir, "embeddings"), components=components)
+    n, sums = (model.n, model.sums) if model else (0, [])
+    shares = (model.variances / model.total_variance).tolist() if model else []
+    # Exact as long as it fits 64 bits, else NULL.
+    off = F.aggregate(
+        F.zip_with("x", F.lit(sums).cast("array<bigint>"), lambda x, s: F.try_subtract(F.try_multiply(F.lit(n).cast("long"), x), s)),
+        F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)),
+    )
+    return rows.withColumn("deviation", off).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.element_at(F.lit(shares).cast("array<double>"), F.col("at") + 1).alias("explained"),
+        F.lit(model.identity_error if model else None).cast("double").alias("identity_error"),
+    )
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probabilities of all documents under a model of six sevenths of them."""
+    other = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = scoring.score_texts(spark, read(spark, tables_dir, "documents"), ~other)
+    return scores.select(
+        "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
