@@ -27,7 +27,7 @@ from shopfloor.operators.layout import materialize
 SMALLEST_TILE = 8
 RUNS_BYTES = 16 * 1024 * 1024
 # Tiles are compared in batches of about so many pairs of words.
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 18
 PRIMES = (2_147_483_647, 2_147_483_629)
 
 
