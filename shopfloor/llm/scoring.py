@@ -23,15 +23,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.shingles import WHITE, in_parts, joined_bytes, word_hashes
+from shopfloor.llm.shingles import WHITE, in_parts, joined_bytes, mixed, word_hashes
 from shopfloor.operators.layout import materialize, release
 
 DEPTH = 5
-# Places of the table that every task holds; a prime, so that a remainder spreads the keys.
-SLOTS = 1_048_573
+# Entries of each table that every task holds.
+TABLE_KEYS = 1 << 20
 # The end of a text, and the bytes before its beginning; no byte of UTF-8.
 END = 255
 END_TOKEN = -1
+EMPTY = -2
+MERGED_KEYS = 1 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -72,6 +74,36 @@ def tokens_of(flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return keys, at[:-1] + np.arange(len(at) - 1)
 
 
+class KeyCounts:
+    """Counts of keys within a task, merged now and then, up to about ``MERGED_KEYS``."""
+
+    def __init__(self):
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, keys: np.ndarray, counted: bool) -> bool:
+        """Count the keys, or only list them; true if there are so many that they should be taken."""
+        own, n = np.unique(keys, return_counts=True)
+        self.parts.append((own, n if counted else np.zeros_like(n)))
+        if sum(len(k) for k, _ in self.parts) > MERGED_KEYS:
+            self._merge()
+        return len(self.parts[0][0]) > MERGED_KEYS // 2
+
+    def _merge(self) -> None:
+        keys, counts = (np.concatenate([p[i] for p in self.parts]) for i in (0, 1))
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        self.parts = [(keys[first], np.add.reduceat(counts[order], first))]
+
+    def taken(self) -> pd.DataFrame:
+        """What was counted since the last call."""
+        if self.parts:
+            self._merge()
+        keys, counts = self.parts[0] if self.parts else (np.zeros(0, np.int64),) * 2
+        self.parts = []
+        return pd.DataFrame({"key": keys, "n": counts})
+
+
 def count_keys(docs: DataFrame, depth: int) -> DataFrame:
     """``kind`` (0: byte in context, 1: token), ``key`` and ``n``, how often the training texts hold it.
 
@@ -79,17 +111,19 @@ def count_keys(docs: DataFrame, depth: int) -> DataFrame:
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = [KeyCounts(), KeyCounts()]
         for rows in batches:
             for part in in_parts(rows):
                 for train, texts in part.groupby("train")["text"]:
                     joined = joined_bytes(texts.tolist())
-                    keys, n = np.unique(text_contexts(*joined, depth)[0], return_counts=True)
-                    yield pd.DataFrame({"kind": 0, "key": keys, "n": n if train else 0})
-                    if train:
-                        keys, n = np.unique(tokens_of(*joined)[0], return_counts=True)
-                        yield pd.DataFrame({"kind": 1, "key": keys, "n": n})
+                    found = [text_contexts(*joined, depth)[0]] + ([tokens_of(*joined)[0]] if train else [])
+                    for kind, keys in enumerate(found):
+                        if held[kind].add(keys, bool(train)):
+                            yield held[kind].taken().assign(kind=kind)
+        for kind, counts in enumerate(held):
+            yield counts.taken().assign(kind=kind)
 
-    return docs.select("text", "train").mapInPandas(count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    return docs.select("text", "train").mapInPandas(count, "key long, n long, kind int").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
 def log_gamma(x: Column) -> Column:
@@ -145,7 +179,7 @@ def byte_chances(spark: SparkSession, counts: DataFrame, depth: int) -> DataFram
         if above is None:
             level = level.withColumns({"open": F.lit(1.0), "settled": F.lit(0.0), "short": F.lit(0.5)})
         else:
-            level = level.withColumn("c", F.col("context").bitwiseAND(F.lit((1 << 8 * (d - 1)) - 1))).join(above, ["c", "node"])
+            level = level.withColumn("c", F.col("context").bitwiseAND(F.lit((1 << 8 * (d - 1)) - 1))).join(above.hint("merge"), ["c", "node"])
         seen = F.col("zeros") + F.col("ones") > 0
         level = level.select(
             F.col("context").alias("c"), "node",
@@ -158,22 +192,59 @@ def byte_chances(spark: SparkSession, counts: DataFrame, depth: int) -> DataFram
     chance = F.when(F.col("bit") == 1, F.col("short")).otherwise(1 - F.col("short"))
     last = above.select(F.col("c").alias("context"), "node", "short")
     out, _ = materialize(
-        spark, choices.join(last, ["context", "node"]).groupBy("key").agg(F.sum(F.log10(chance)).alias("value")), "byte-chances"
+        spark, choices.join(last.hint("merge"), ["context", "node"]).groupBy("key").agg(F.sum(F.log10(chance)).alias("value")), "byte-chances"
     )
     for path in paths:
         release(spark, path)
     return out
 
 
-def frequent_values(values: DataFrame, kind: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent key of each slot, and its value; an empty slot holds a key that belongs elsewhere."""
-    best = (
-        values.where(F.col("kind") == kind).groupBy(F.pmod("key", F.lit(SLOTS)).alias("slot"))
-        .agg(F.max(F.struct("n", "key", "value")).alias("v")).select("slot", "v.key", "v.value").toPandas()
-    )
-    keys, held = (np.arange(SLOTS, dtype=np.int64) + 1) % SLOTS, np.zeros(SLOTS)
-    keys[best["slot"]], held[best["slot"]] = best["key"], best["value"]
-    return keys, held
+class KeyTable:
+    """Values by key in an open hash table, looked up for whole arrays at once."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.size = 1 << max(4, int(2 * len(keys)).bit_length())
+        self.keys, self.values = np.full(self.size, EMPTY), np.zeros(self.size)
+        left, at = np.arange(len(keys)), self._place(keys)
+        while len(left):
+            free = self.keys[at] == EMPTY
+            self.keys[at[free]] = keys[left[free]]
+            won = free & (self.keys[at] == keys[left])
+            self.values[at[won]] = values[left[won]]
+            left, at = left[~won], (at[~won] + 1) % self.size
+
+    def _place(self, keys: np.ndarray) -> np.ndarray:
+        return (mixed(keys.view(np.uint64)) & np.uint64(self.size - 1)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each key, 0 for unlisted ones, and which ones are listed."""
+        at = self._place(keys)
+        own = self.keys[at]
+        listed = own == keys
+        values = np.where(listed, self.values[at], 0.0)
+        left = np.flatnonzero(~listed & (own != EMPTY))
+        at = at[left]
+        while len(left):
+            at = (at + 1) % self.size
+            own = self.keys[at]
+            hit = own == keys[left]
+            values[left[hit]], listed[left[hit]] = self.values[at[hit]], True
+            on = ~hit & (own != EMPTY)
+            left, at = left[on], at[on]
+        return values, listed
+
+
+def frequent_values(values: DataFrame, kind: int) -> KeyTable:
+    """The values of the most frequent keys, ``TABLE_KEYS`` at most."""
+    own = values.where(F.col("kind") == kind).withColumn("size", F.floor(16 * F.log2(F.col("n") + 1.0)))
+    least, held = 0, 0
+    for r in own.groupBy("size").count().orderBy(F.desc("size")).collect():
+        held += r["count"]
+        if held > TABLE_KEYS:
+            least = r["size"] + 1
+            break
+    rows = own.where(F.col("size") >= least).select("key", "value").toPandas()
+    return KeyTable(rows["key"].to_numpy(), rows["value"].to_numpy())
 
 
 def score_texts(
@@ -214,11 +285,10 @@ def score_texts(
                 joined = joined_bytes(part["text"].tolist())
                 out = part.drop(columns="text")
                 found = zip(("bytes", "tokens"), (text_contexts(*joined, depth), tokens_of(*joined)), tables.value, strict=True)
-                for name, (keys, starts), (own, held) in found:
-                    slot = keys % SLOTS
-                    known = own[slot] == keys
+                for name, (keys, starts), table in found:
+                    value, known = table.find(keys)
                     out[f"n_{name}"] = np.diff(np.append(starts, len(keys)))
-                    out[f"{name}_sum"] = np.add.reduceat(np.where(known, held[slot], 0.0), starts)
+                    out[f"{name}_sum"] = np.add.reduceat(value, starts)
                     out[f"{name}_found"] = np.add.reduceat(known.astype(np.int64), starts)
                     cuts = np.searchsorted(np.flatnonzero(~known), starts[1:])
                     out[f"{name}_left"] = np.split(keys[~known], cuts)
