@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopfloor import schemas
 from shopfloor.functions.udfs import udf_order_key as order_key_udf
 from shopfloor.operators import approx, dedupe, joins, layout, profile, quality
-from shopfloor.plans import generate, gold, staff
+from shopfloor.plans import activity, generate, gold, sketched, staff
 from shopfloor.plans import orders as order_plans
 from shopfloor.plans import reports
 from shopfloor.session import scratch_path
@@ -173,6 +173,38 @@ def daily_summary_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_summary(order_plans.enriched_orders(current, customers, products))
 
 
+def summary_by_region_and_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily summary stored in one folder per region and order date, read back."""
+    path = scratch_path(spark, "summary-by-region-and-date")
+    by = ["region", "order_date"]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files.write_parquet_partitioned(daily_summary(spark, tables_dir), path, by, tasks=tasks)
+    return files.read_partitioned(spark, path, schemas.DAILY_SUMMARY, by)
+
+
+def previous_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order with the last price paid earlier for its product."""
+    return activity.previous_price_change(tables.orders_raw(spark, tables_dir))
+
+
+def customer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's periods of activity, ended by 30 days without an order."""
+    return activity.customer_sessions(tables.orders_raw(spark, tables_dir))
+
+
+def order_value_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated percentiles of order value per month and region, from daily summaries that are stored first."""
+    days, _ = layout.materialize(spark, sketched.daily_value_sketches(tables.orders_raw(spark, tables_dir)), "daily-values")
+    return sketched.monthly_value_percentiles(days)
+
+
+def category_customer_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated customers that each two categories share, from one stored summary per category."""
+    orders, _, products = tables.star_tables(spark, tables_dir)
+    summaries, _ = layout.materialize(spark, sketched.category_customers(orders, products), "category-customers")
+    return sketched.shared_customers(summaries)
+
+
 # --- gold pipeline ---------------------------------------------------------
 
 

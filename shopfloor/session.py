@@ -147,3 +147,9 @@ def same_location(a: str, b: str) -> bool:
 
     na, nb = norm(a), norm(b)
     return na == nb or na.startswith(nb.rstrip("/") + "/") or nb.startswith(na.rstrip("/") + "/")
+
+
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Create an empty file, as a sign that what came before it is complete."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    fs.create(hadoop_path, True).close()

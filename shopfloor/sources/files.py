@@ -163,6 +163,7 @@ def write_parquet_partitioned(
     path: str,
     by: Sequence[str] = ("region",),
     sort_by: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> None:
     """Overwrite ``path`` with one folder per value of ``by``, NULL apart from empty text.
 
@@ -173,10 +174,15 @@ def write_parquet_partitioned(
     most rows) over several tasks and files and merge small ones, so no
     single task writes a hot partition alone. ``sort_by`` orders rows inside
     each file, so min/max statistics let readers skip row groups.
+
+    A table with very many small folders is slow to write for the number of
+    its files, not for its bytes: ``tasks`` deals its folders out to so many
+    tasks, whatever their size. No folder may then hold much of the table.
     """
     cols = list(by)
     texts = [c for c in cols if isinstance(df.schema[c].dataType, T.StringType)]
-    out = df.withColumns({c: _stored_text(F.col(c)) for c in texts}).hint("rebalance", *cols)
+    out = df.withColumns({c: _stored_text(F.col(c)) for c in texts})
+    out = out.repartition(tasks, *cols) if tasks else out.hint("rebalance", *cols)
     if sort_by:
         out = out.sortWithinPartitions(*cols, *sort_by)
     out.write.mode("overwrite").partitionBy(*cols).parquet(path)
