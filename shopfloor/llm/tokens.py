@@ -2,9 +2,9 @@
 
 A pair of bytes that occurs inside no vocabulary token can never end up in
 one token, so a text may be cut between them and its pieces encoded on their
-own. White space after other text gives such pairs in byte-level
-vocabularies, and the pre-tokeniser starts a new piece there as well. The
-pieces repeat a lot, so each distinct one is encoded once per task.
+own. In byte-level vocabularies nearly every byte before white space gives such
+a pair, and the pre-tokeniser starts a new piece there as well. The pieces, mostly
+words, repeat a lot, so a task encodes most distinct ones only once.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-MAX_PIECES = 200_000
-CHARS_AT_ONCE = 2_000_000
+MAX_PIECES = 150_000
+CHARS_AT_ONCE = 500_000
 WHITE_SPACE = b" \n\t\r"
 
 
@@ -48,13 +49,24 @@ def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     return out
 
 
-def certain_cuts(vocabulary: list[bytes]) -> bytes:
-    """White-space bytes that inside a token only follow each other, never another byte."""
-    inside = {pair for token in vocabulary for pair in zip(token, token[1:], strict=False)}
-    cuts = set(WHITE_SPACE)
-    while joined := {b for a, b in inside if b in cuts and a not in cuts}:
-        cuts -= joined
-    return bytes(sorted(cuts))
+def joined_to_white_space(vocabulary: list[bytes]) -> set[int]:
+    """Bytes that some token continues with white space; after any other byte, white space begins a new token."""
+    pairs = {pair for token in vocabulary for pair in zip(token, token[1:], strict=False)}
+    return {a for a, b in pairs if b in WHITE_SPACE and a not in WHITE_SPACE}
+
+
+def piece_pattern(joined: set[int]) -> re.Pattern:
+    """Matches the pieces of a text one after the other: white space and what follows it, up to the next certain cut."""
+    white = WHITE_SPACE.decode()
+    piece = f"[{white}]*[^{white}]+"
+    # Characters whose last byte may share a token with white space; of those beyond 16 bits, all.
+    ends = "".join(chr(c) for c in range(0x10000) if (c if c < 128 else 128 | c & 63) in joined and not 0xD800 <= c < 0xE000)
+    after = f"(?<=[{re.escape(ends)}])" if ends else ""
+    if max(joined, default=0) > 127:
+        after = f"(?:{after}|(?<=[\U00010000-\U0010ffff]))"
+    if after:
+        piece += f"(?:{after}[{white}]+[^{white}]*)*"
+    return re.compile(f"{piece}|[{white}]+")
 
 
 class PieceCodec:
@@ -65,20 +77,22 @@ class PieceCodec:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.vocabulary = token_bytes(self.tokenizer)
-        cuts = re.escape(certain_cuts(self.vocabulary).decode())
-        # A piece runs from white space to the last byte before the next cut.
-        self.pieces = re.compile(f"[{cuts}]*[^{cuts}]+|[{cuts}]+" if cuts else r"(?s:.+)").findall
+        self.pieces = piece_pattern(joined_to_white_space(self.vocabulary)).findall
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text, as the tokeniser gives them for the whole text."""
         pieces = [self.pieces(t) for t in texts]
         if len(self.known) > MAX_PIECES:
-            self.known = {}
-        known = self.known
-        if new := list({p for ps in pieces for p in ps if p not in known}):
+            # Pieces that come again before the next change stay.
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        new = {p for ps in pieces for p in ps if p not in known}
+        known.update((p, older[p]) for p in new if p in older)
+        if new := [p for p in new if p not in older]:
             encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in encoded), strict=True))
+            known.update(zip(new, (pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in encoded)), strict=True))
         return [np.frombuffer(b"".join(map(known.__getitem__, ps)), "<u4") for ps in pieces]
 
     def decode(self, ids: np.ndarray) -> str:

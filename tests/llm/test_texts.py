@@ -34,7 +34,7 @@ def odd_texts():
 
 def test_pieces_encode_as_whole_texts(tokenizer_file):
     codec, whole = tokens.codec(tokenizer_file), Tokenizer.from_file(tokenizer_file)
-    assert tokens.certain_cuts(codec.vocabulary)
+    assert len(tokens.joined_to_white_space(codec.vocabulary)) < 10
     texts = odd_texts()
     for text, ids in zip(texts, codec.encode(texts), strict=True):
         assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
@@ -42,8 +42,11 @@ def test_pieces_encode_as_whole_texts(tokenizer_file):
 
 
 def test_cuts_stop_where_a_token_joins_the_bytes():
-    assert tokens.certain_cuts([b" a", b"\n\n", b" \t"]) == b"\t\n\r "
-    assert tokens.certain_cuts([b"a b", b" \n"]) == b"\t\r"
+    assert tokens.joined_to_white_space([b" a", b"\n\n", b" \t"]) == set()
+    joined = tokens.joined_to_white_space([b"a b", b" \n", "\u00e0 ".encode()])
+    assert joined == {ord("a"), 0xA0}
+    pieces = tokens.piece_pattern(joined).findall("ab  a b\n\u00e0 c d\u00e0 ")
+    assert pieces == ["ab", "  a b", "\n\u00e0 c", " d\u00e0 "]
 
 
 def test_ids_round_trip_through_columns(spark, tokenizer_file):
