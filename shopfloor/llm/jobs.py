@@ -13,8 +13,15 @@ from shopfloor.session import scratch_path
 TOKENIZER = "byte_bpe_50k.json"
 
 
+# Rows that a Python worker gets at once; texts are long, and a batch is held several times over.
+ARROW_ROWS = 1000
+
+
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table of a corpus folder."""
+    """One table of a corpus folder; from then on the session hands rows to Python in small batches."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= ARROW_ROWS:
+        spark.conf.set(setting, ARROW_ROWS)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
@@ -96,16 +103,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
 
 
-def language_rates(spark: SparkSession, docs: DataFrame, tables_dir: str, keep_all: bool = False) -> DataFrame:
-    """Mixing rates of documents by language, learned from the labelled ones."""
-    languages = read(spark, tables_dir, "documents").select("doc_id", F.col("lang").alias("domain"))
-    labelled = languages.join(read(spark, tables_dir, "labels").select("doc_id"), "doc_id", "left_semi")
-    return mixing.mixing_rates(spark, docs, labelled, LANGUAGE_WEIGHTS, keep_all=keep_all)
-
-
 def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rates of all documents under which each language has its wanted share of tokens."""
-    return language_rates(spark, read(spark, tables_dir, "documents"), tables_dir)
+    """Rates of all documents under which each language has its wanted share of tokens, learned from the labelled ones."""
+    docs = read(spark, tables_dir, "documents")
+    labelled = docs.join(read(spark, tables_dir, "labels").select("doc_id"), "doc_id", "left_semi")
+    return mixing.mixing_rates(spark, docs, labelled.select("doc_id", F.col("lang").alias("domain")), LANGUAGE_WEIGHTS)
 
 
 def run_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ only one sum per domain reaches the driver in each round.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from shopfloor.operators.layout import materialize
 
 BUCKETS = 1 << 13
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 18
 MAX_LABELLED = 20_000
 
 
@@ -123,6 +124,9 @@ def fit_rates(rows: DataFrame, targets: np.ndarray, least: float = 0.0, rounds:
         if np.abs(now - targets).max() <= slack * max(targets.sum(), 1.0):
             break
         steps.append((weight @ (now - targets)).tolist())
+    else:
+        missed = np.abs(now - targets).max() / max(targets.sum(), 1.0)
+        warnings.warn(f"a domain still misses its share of tokens by {missed:.2g} after {rounds} rounds", stacklevel=2)
     return steps
 
 

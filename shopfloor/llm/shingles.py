@@ -26,7 +26,7 @@ from shopfloor.operators.joins import broadcast_if_small
 from shopfloor.operators.layout import materialize, release
 
 # Texts are hashed together in parts of about this many bytes.
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 18
 SKETCH_BITS = 22
 ID_LIST_BYTES = 16 * 1024 * 1024
 # A group of documents holds about so many rows and hashes at most.

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import string
 import zlib
 from collections import Counter
 
 import numpy as np
 
 import corpus_pipeline
+from shopfloor.operators.layout import materialize
 from shopfloor.llm import licences, mixing, quality, sharding
 from shopfloor.session import scratch_path
 from tests.llm.conftest import invented_words
@@ -160,3 +162,26 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     ids = {r["doc_id"] for r in got.select("doc_id").collect()}
     assert ids - {302} == {i for i in range(240) if i % 5}
     assert "token_ids" in got.columns
+
+
+def test_pipeline_stages_take_repeated_rows_and_further_columns(spark, tmp_path):
+    rng = random.Random(13)
+    schema = "doc_id long, text string, lang string, source string, n_chars long, copies string, component_id long"
+    rows = [(i, " ".join(rng.choice(string.ascii_lowercase) * 5 + str(rng.randrange(99)) for _ in range(50)), "en", "s", 1, "x", 1) for i in range(30)]
+    rows += [(30, rows[3][1] + " more", "en", "s", 1, None, None), (30, "Another text of the same id", "de", "s", 1, None, None)]
+    rows += [(None, "Nobody's text", "fr", None, None, None, None), (None, None, None, None, None, None, None)]
+    rows += [(31, "long" + " word" * 200_000 + " end", "en", "s", 1, "x", 1)]
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, own in (("twice", rows + rows[:20] * 3 + rows[-3:]), ("none", [])):
+        docs = spark.createDataFrame(own, schema)
+        for stage, function in corpus_pipeline.STAGES[:4]:
+            docs, _ = materialize(spark, function(spark, docs, str(tmp_path)), stage)
+            assert docs.columns == schema.replace(" long", "").replace(" string", "").split(", ")
+            found = [(r["doc_id"], r["text"]) for r in docs.collect()]
+            if own:
+                # Without labels no language is known, so nothing is repeated.
+                left = {(r[0], r[1]) for r in rows} - ({(30, rows[30][1])} if stage in ("similar_documents", "mixing") else set())
+                assert sorted(found, key=str) == sorted(left, key=str)
+            else:
+                assert not found
+    assert corpus_pipeline.STAGES[4][1](spark, docs, str(tmp_path)).count() == 0
