@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import jobs, lines, quality, shingles, tokens
+from shopfloor.llm import jobs, lines, mixing, quality, shingles, tokens
 from shopfloor.operators.joins import broadcast_if_small
 from shopfloor.operators.layout import materialize
 
@@ -19,16 +19,34 @@ MIN_QUALITY = 0.3
 ID_LIST_BYTES = 16 * 1024 * 1024
 
 
-def without_ids(spark: SparkSession, docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not in a one-column table."""
-    listed, _ = materialize(spark, ids.where("doc_id is not null").distinct(), "dropped-ids")
-    return docs.join(broadcast_if_small(listed, ID_LIST_BYTES), "doc_id", "left_anti").select(*docs.columns)
+def row_key() -> Column:
+    """A number for each document by its id and text, as ids may repeat or be missing."""
+    return F.xxhash64("doc_id", "text")
+
+
+def without(spark: SparkSession, docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose key is not in a one-column table."""
+    listed, _ = materialize(spark, keys.toDF("_dropped").distinct(), "dropped-documents")
+    return docs.join(broadcast_if_small(listed, ID_LIST_BYTES), row_key() == F.col("_dropped"), "left_anti")
+
+
+def one_of_equal_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Every distinct row once; only rows that do repeat are shuffled."""
+    row = F.xxhash64(*docs.columns)
+    repeats = docs.groupBy(row.alias("_repeated")).count().where("count > 1").select("_repeated")
+    repeats, _ = materialize(spark, repeats, "repeated-rows")
+    listed = broadcast_if_small(repeats, ID_LIST_BYTES)
+    again = docs.join(listed, row == F.col("_repeated"), "left_semi").distinct()
+    return docs.join(listed, row == F.col("_repeated"), "left_anti").union(again)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
-    scores = quality.score_quality(spark, docs, jobs.read(spark, tables_dir, "labels"))
-    return without_ids(spark, docs, scores.where(F.col("score") < MIN_QUALITY).select("doc_id"))
+    """Drop rows that were loaded twice, and the documents that the quality classifier rejects."""
+    docs = one_of_equal_rows(spark, docs)
+    labels = jobs.read(spark, tables_dir, "labels").select("doc_id", "quality")
+    known = docs.select("doc_id", row_key().alias("key")).join(labels, "doc_id").select(F.col("key").alias("doc_id"), "quality")
+    scores = quality.score_quality(spark, docs.select(row_key().alias("doc_id"), "text"), known)
+    return without(spark, docs, scores.where(F.col("score") < MIN_QUALITY).select("doc_id"))
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,17 +57,26 @@ def new_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group that shares most five-word shingles."""
-    groups = shingles.similar_documents(spark, docs, words=5, percent=80)
-    return without_ids(spark, docs, groups.where("doc_id != component_id").select("doc_id"))
+    """Keep the document with the smallest id of each group that shares most five-word shingles."""
+    rows = docs.select(row_key().alias("key"), F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id").alias("own"), "text")
+    groups = shingles.similar_documents(spark, rows, id_col="key", words=5, percent=80)
+    members, _ = materialize(spark, groups.select("key", "component_id").join(rows.select("key", "own"), "key"), "similar-groups")
+    first = members.groupBy("component_id").agg(F.min(F.struct("own", "key")).alias("kept"), F.count("*").alias("n")).where("n > 1")
+    return without(spark, docs, members.join(first, "component_id").where("key != kept.key").select("key"))
 
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents so that each language has its share of tokens; none is lost."""
-    rates = jobs.language_rates(spark, docs, tables_dir, keep_all=True)
-    more, _ = materialize(spark, rates.where("copies > 1").select("doc_id", "copies"), "repeats")
-    repeated = docs.join(broadcast_if_small(more, ID_LIST_BYTES), "doc_id", "left")
-    times = F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)))
+    labels = jobs.read(spark, tables_dir, "labels").select("doc_id")
+    labelled = docs.join(labels, "doc_id", "left_semi").select(row_key().alias("doc_id"), F.col("lang").alias("domain"))
+    rates = mixing.mixing_rates(
+        spark, docs.select(row_key().alias("doc_id"), "text"), labelled, jobs.LANGUAGE_WEIGHTS, keep_all=True
+    )
+    more, _ = materialize(
+        spark, rates.where("copies > 1").groupBy(F.col("doc_id").alias("_key")).agg(F.max("copies").alias("_times")), "repeats"
+    )
+    repeated = docs.join(broadcast_if_small(more, ID_LIST_BYTES), row_key() == F.col("_key"), "left")
+    times = F.array_repeat(F.lit(0), F.coalesce("_times", F.lit(1)))
     return repeated.withColumn("_copy", F.explode(times)).select(*docs.columns)
 
 
