@@ -1,10 +1,13 @@
-"""Removal of runs of lines that occurred earlier in a corpus.
-
-A passage counts as repeated when it holds a minimum number of words. From each
-line, the shortest runs onward and back that hold so many are hashed. Every line
-of a longer repeated passage lies in one of these runs that is inside the passage,
-so deleting the runs with an earlier occurrence deletes the passage, whole and
-nothing else, wherever its parts stood before.
+"""Removal of runs of lines that occurred earlier in a corpus, found by winnowing.
+
+A passage counts as repeated when it holds a minimum number of words. A window
+reaches from each line onward, and another one back, until it holds so many; the
+smallest line hash in a window is its fingerprint. Texts that share a passage
+share whole windows, and with them fingerprints, so only places whose fingerprint
+occurs elsewhere are looked at further. From there the match is extended both
+ways: each window around the fingerprint is compared with the earliest place
+that reads the same. Every line of a repeated passage lies in such a window, so the
+passage goes whole, and nothing else, wherever its parts stood before.
 """
 
 from __future__ import annotations
@@ -32,12 +35,19 @@ def shortest_runs(words: list[int], min_words: int) -> Iterator[tuple[int, int]]
             first += 1
 
 
-def hashed_runs(text: str, min_words: int) -> Iterator[tuple[bytes, int, int]]:
-    """(hash, first line, last line) of the shortest runs of a text; blank lines don't count."""
+def fingerprints(text: str, min_words: int) -> Iterator[tuple[int, int, list[tuple[bytes, int, int]]]]:
+    """The smallest line hash of each window of a text, its line, and (hash, first line, last line) of its windows.
+
+    Blank lines don't count. Of equal lines in a window the first one is taken.
+    """
     lines = [s for line in text.split("\n") if (s := line.strip())]
     hashes = [xxhash.xxh3_128_digest(line.encode("utf-8", "replace")) for line in lines]
+    windows: dict[int, list[tuple[bytes, int, int]]] = {}
     for first, last in shortest_runs([len(line.split()) for line in lines], min_words):
-        yield xxhash.xxh3_128_digest(b"".join(hashes[first : last + 1])), first, last
+        own = hashes[first : last + 1]
+        windows.setdefault(first + own.index(min(own)), []).append((xxhash.xxh3_128_digest(b"".join(own)), first, last))
+    for at, found in windows.items():
+        yield int.from_bytes(hashes[at][:8], "little", signed=True), at, found
 
 
 def without_lines(text: str, runs: list[tuple[int, int]]) -> str:
@@ -66,21 +76,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc
     """
     own = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"))
 
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = [
-                (i, v, *run) for i, v, t in zip(rows["id"], rows["version"], rows["text"], strict=True)
-                for run in hashed_runs(t, min_words)
+                (i, v, mark, at, [{"hash": h, "first": a, "last": b} for h, a, b in windows])
+                for i, v, t in zip(rows["id"], rows["version"], rows["text"], strict=True)
+                for mark, at, windows in fingerprints(t, min_words)
             ]
-            yield pd.DataFrame(found, columns=["id", "version", "hash", "first", "last"])
+            yield pd.DataFrame(found, columns=["id", "version", "mark", "at", "windows"])
 
     id_kind = docs.schema[id_col].dataType.simpleString()
-    places, _ = materialize(
+    marks, _ = materialize(
         spark,
         docs.where(F.length(text_col) > 0).select(own.alias("o"), F.col(text_col).alias("text")).select("o.*", "text")
-        .mapInPandas(hashed, f"id {id_kind}, version long, hash binary, first int, last int"),
-        "line-runs",
+        .mapInPandas(
+            marked, f"id {id_kind}, version long, mark long, at int, windows array<struct<hash: binary, first: int, last: int>>"
+        ),
+        "line-marks",
     )
+    shared = marks.groupBy("mark").count().where("count > 1").select("mark")
+    places = marks.join(shared, "mark").select("id", "version", F.inline("windows"))
     earliest = (
         places.groupBy("hash")
         .agg(F.min(F.struct("id", "version", "first", "last")).alias("e"), F.count("*").alias("n"))

@@ -202,3 +202,31 @@ def test_each_text_of_an_id_can_link(spark):
     rows = [(1, first), (7, first), (7, second), (9, second), (12, f"{second} more")]
     got = similar_documents(spark, spark.createDataFrame([(i, t, None, 1) for i, t in rows], DOCS)).collect()
     assert {(r["doc_id"], r["component_id"]) for r in got} == {(1, 1), (7, 1), (9, 1), (12, 1)}
+
+
+def repeated_lines(texts: dict[int, str], min_words: int) -> dict[int, set[int]]:
+    """Lines of each text that lie in a run of enough words which occurred earlier, by trying all runs at all places."""
+    split = {i: [s for line in t.split("\n") if (s := line.strip())] for i, t in texts.items()}
+    seen: dict[tuple, tuple] = {}
+    for i in sorted(split):
+        for a in range(len(split[i])):
+            for b in range(a, len(split[i])):
+                seen.setdefault(tuple(split[i][a : b + 1]), (i, b))
+    gone = {i: set() for i in split}
+    for i, own in split.items():
+        for a in range(len(own)):
+            for b in range(a, len(own)):
+                first, last = seen[tuple(own[a : b + 1])]
+                if sum(len(s.split()) for s in own[a : b + 1]) >= min_words and (first < i or last < a):
+                    gone[i] |= set(range(a, b + 1))
+    return gone
+
+
+def test_repeated_lines_equal_a_search_of_all_runs(spark):
+    rng = random.Random(21)
+    lines = [" ".join(invented_words(rng, rng.choice([1, 2, 4, 7, 12]))) for _ in range(14)]
+    texts = {i: "\n".join(rng.choice(lines + [f"own {i}", ""]) for _ in range(rng.randrange(14))) for i in range(120)}
+    docs = spark.createDataFrame([(i, t, None, 1) for i, t in texts.items()], DOCS)
+    got = {r["doc_id"]: r["n_lines_removed"] for r in drop_repeated_lines(spark, docs, min_words=10).collect()}
+    assert got == {i: len(gone) for i, gone in repeated_lines(texts, 10).items()}
+    assert sum(n > 0 for n in got.values()) > 30
