@@ -243,8 +243,16 @@ def frequent_values(values: DataFrame, kind: int) -> KeyTable:
         if held > TABLE_KEYS:
             least = r["size"] + 1
             break
-    rows = own.where(F.col("size") >= least).select("key", "value").toPandas()
-    return KeyTable(rows["key"].to_numpy(), rows["value"].to_numpy())
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"keys": [rows["key"].to_numpy().tobytes()], "held": [rows["value"].to_numpy().tobytes()]})
+
+    # Packed, the rows take little of the driver's memory.
+    kept = own.where(F.col("size") >= least).select("key", "value", F.pmod("key", F.lit(32)).alias("part"))
+    parts = list(kept.groupBy("part").applyInPandas(pack, "keys binary, held binary").toLocalIterator())
+    return KeyTable(
+        np.frombuffer(b"".join(r["keys"] for r in parts), np.int64), np.frombuffer(b"".join(r["held"] for r in parts))
+    )
 
 
 def score_texts(
