@@ -389,7 +389,8 @@ def _group_links(
     wanted, _ = materialize(spark, asked, "asked-members")
     bits = wanted.join(_only(columns, wanted.select("id")).select("id", "bits"), "id")
     unions = bits.where("held > 1").groupBy("g", "p").applyInPandas(unite, f"g {kind}, p int, union binary")
-    unions = unions.union(bits.where("held = 1").select("g", "p", "bits"))
+    # Written first, so that no task needs two Python workers at once.
+    unions, _ = materialize(spark, unions.union(bits.where("held = 1").select("g", "p", "bits")), "group-unions")
     asking_bits = _only(columns, asks.select("id")).select("id", "bits")
     opened, _ = materialize(
         spark,
