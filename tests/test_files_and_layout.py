@@ -198,6 +198,7 @@ def test_gold_job_with_no_completed_orders_writes_empty_reports(spark, odd, scra
 def test_gold_job_with_a_cached_join_writes_the_same_reports(spark, odd, scratch):
     orders, customers, products = tables.star_tables(spark, odd)
     written = gold.gold_reports(spark, orders, customers, products, f"{scratch}/a")
+    persisted = spark.sparkContext._jsc.getPersistentRDDs().size()
     cached = gold.gold_reports(spark, orders, customers, products, f"{scratch}/b", shared="cached")
     assert spark_rows(gold.read_daily_summary(spark, written.daily_summary)) == spark_rows(
         gold.read_daily_summary(spark, cached.daily_summary)
@@ -206,7 +207,7 @@ def test_gold_job_with_a_cached_join_writes_the_same_reports(spark, odd, scratch
         gold.read_top_customers(spark, cached.customers)
     )
     # The shared join was persisted for the two reports and released afterwards.
-    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == persisted
 
 
 def test_array_helpers(spark):
