@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopfloor import schemas
 from shopfloor.functions.udfs import udf_order_key as order_key_udf
 from shopfloor.operators import approx, dedupe, joins, layout, profile, quality
-from shopfloor.plans import activity, generate, gold, sketched, staff
+from shopfloor.plans import activity, audit, baskets, generate, gold, sketched, staff
 from shopfloor.plans import orders as order_plans
 from shopfloor.plans import reports
 from shopfloor.session import scratch_path
@@ -205,6 +205,21 @@ def category_customer_overlap(spark: SparkSession, tables_dir: str) -> DataFrame
     return sketched.shared_customers(summaries)
 
 
+def rolling_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers per region in the day, week and four weeks up to every calendar day."""
+    return activity.rolling_active_customers(spark, tables.orders_raw(spark, tables_dir))
+
+
+def bought_together(spark: SparkSession, tables_dir: str, min_share: float = baskets.MIN_SHARE) -> DataFrame:
+    """Pairs of products that many customers both buy."""
+    return baskets.bought_together(spark, tables.orders_raw(spark, tables_dir), min_share)
+
+
+def bulk_account_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much revenue rests on accounts that order far more than others."""
+    return audit.bulk_account_impact(spark, tables.orders_raw(spark, tables_dir))
+
+
 # --- gold pipeline ---------------------------------------------------------
 
 
@@ -225,6 +240,16 @@ def baseline_gold_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- raw-zone checks ---------------------------------------------------------
 
 
+def raw_to_gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and money that each rule on the way to the revenue reports drops, per month."""
+    return audit.raw_to_gold_reconciliation(*tables.star_tables(spark, tables_dir))
+
+
+def repair_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All raw orders with mended labels and amounts, and the names of the mended columns."""
+    return audit.repair_orders(tables.orders_raw(spark, tables_dir))
+
+
 def raw_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the three raw star-schema tables."""
     counts = [

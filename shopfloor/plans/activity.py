@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfloor.operators.asof import last_before
+from shopfloor.operators.layout import materialize
 
 SESSION_GAP = "INTERVAL 30 DAYS"
+ACTIVE_DAYS = {"customers_1d": 1, "customers_7d": 7, "customers_28d": 28}
 
 
 def previous_price_change(orders: DataFrame) -> DataFrame:
@@ -56,3 +58,32 @@ def customer_sessions(orders: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
             F.expr("cast(timestampdiff(DAY, last_seen, session_start) as int)").alias("days_away"),
         )
     )
+
+
+def rolling_active_customers(spark: SparkSession, orders: DataFrame) -> DataFrame:
+    """Exact distinct customers per region in the 1, 7 and 28 days up to every calendar day.
+
+    A customer enters a count on an order day and leaves it when the window has
+    passed or at the next order day, whichever is first. Adding up these steps day
+    by day gives every count without reading an order once per window.
+    """
+    days = orders.where("status = 'COMPLETED' and customer_id is not null and order_date is not null")
+    days = days.select("region", "customer_id", F.col("order_date").alias("day")).distinct()
+    again = F.lead("day").over(Window.partitionBy("region", "customer_id").orderBy("day"))
+    step = lambda day, change: F.struct(day.alias("day"), *[F.lit(change(name)).alias(name) for name in ACTIVE_DAYS])
+    enters = step(F.col("day"), lambda name: 1)
+    leaves = [
+        step(F.least("again", F.date_add("day", n)), lambda name, own=own: -1 if name == own else 0) for own, n in ACTIVE_DAYS.items()
+    ]
+    steps = (
+        days.withColumn("again", again).select("region", F.inline(F.array(enters, *leaves)))
+        .groupBy("region", "day").agg(*[F.sum(name).alias(name) for name in ACTIVE_DAYS])
+    )
+    steps, _ = materialize(spark, steps, "active-customer-steps")
+    last = days.agg(F.max("day")).first()[0]
+    by_day = Window.partitionBy("region").orderBy("day")
+    counts = steps.select(
+        "region", "day", F.lead("day").over(by_day).alias("next"), *[F.sum(name).over(by_day).alias(name) for name in ACTIVE_DAYS]
+    )
+    held = F.explode(F.sequence("day", F.least(F.date_sub("next", 1), F.lit(last).cast("date")))).alias("day")
+    return counts.where((F.col("customers_28d") > 0) & (F.col("day") <= F.lit(last).cast("date"))).select(held, "region", *ACTIVE_DAYS)
