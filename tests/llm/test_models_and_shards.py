@@ -89,6 +89,38 @@ def test_licence_notices_inside_long_lines(spark):
     ]
 
 
+def test_licence_notices_in_other_words(spark):
+    rng = random.Random(8)
+    words = lambda n: " ".join(invented_words(rng, n))
+    # Made up for the test: none of them is a template.
+    notices = {
+        "Distributed under the Apache 2.0 licence.": "apache-2.0", "The code is available under the Apache License, Version 2.0": "apache-2.0",
+        "// SPDX-License-Identifier: Apache-2.0": "apache-2.0", "This project is published under the MIT licence.": "mit",
+        "You may use it under the terms of the MIT License": "mit", "# SPDX-License-Identifier: MIT": "mit",
+        "Distributed under the GNU General Public License version 3": "gpl", "Published under GPL v3": "gpl",
+        "* SPDX-License-Identifier: GPL-2.0-only": "gpl", "Available under the GNU Lesser General Public License, version 3": "lgpl",
+        "Distributed under the BSD 3-Clause licence": "bsd", "The library is published under the BSD 2-Clause License": "bsd",
+        "Available under the Mozilla Public License version 2.0": "mpl-2.0", "Distributed under the ISC licence": "isc",
+        "Permission to use, copy, modify and distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "Photos are shared under a Creative Commons Attribution 4.0 International licence": "cc-by", "Text available under CC BY 4.0": "cc-by",
+        "Shared under a Creative Commons Attribution-ShareAlike 4.0 International licence": "cc-by-sa", "Published under CC BY-SA 4.0": "cc-by-sa",
+        "Images published under CC BY-NC 4.0": "cc-by-nc",
+    }
+    rows = [doc(i, words(80)) for i in range(120)]
+    for i, notice in enumerate(notices):
+        rows += [doc(1000 + i, notice), doc(2000 + i, f"{words(100)}. {notice}. {words(60)}")]
+    rows += [doc(1000, list(notices)[0]), doc(3000, ""), doc(3001, words(9) + " under the terms of the lease")]
+    found = licences.licence_notices(spark, spark.createDataFrame(rows, DOCS)).collect()
+    got = Counter((r["doc_id"], r["family"]) for r in found)
+    assert got[1000, "apache-2.0"] == 2
+    for base in (1000, 2000):
+        missed = [n for i, (n, family) in enumerate(notices.items()) if not got[base + i, family]]
+        assert len(missed) <= 0.1 * len(notices), missed
+    wrong = [k for k in got if k[0] < 1000 or k[0] >= 3000 or k[1] != list(notices.values())[k[0] % 1000]]
+    assert not wrong
+    assert licences.licence_notices(spark, spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_rates_meet_the_targets(spark):
     rng = random.Random(9)
     texts = {"a": "aeiou", "b": "bdfgk"}
