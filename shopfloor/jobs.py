@@ -16,6 +16,7 @@ from shopfloor import schemas
 from shopfloor.functions.udfs import udf_order_key as order_key_udf
 from shopfloor.operators import approx, dedupe, joins, layout, profile, quality
 from shopfloor.plans import activity, audit, baskets, generate, gold, sketched, staff
+from shopfloor.plans import customers as customer_plans
 from shopfloor.plans import orders as order_plans
 from shopfloor.plans import reports
 from shopfloor.session import scratch_path
@@ -220,6 +221,13 @@ def bulk_account_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.bulk_account_impact(spark, tables.orders_raw(spark, tables_dir))
 
 
+def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's orders by outcome, revenue, purchase dates and favourites, written as a table."""
+    orders, customers, products = tables.star_tables(spark, tables_dir)
+    current = customer_plans.store_current_orders(spark, orders, scratch_path(spark, "orders-by-customer"))
+    return layout.materialize(spark, customer_plans.customer_360(current, customers, products), "customer-360")[0]
+
+
 # --- gold pipeline ---------------------------------------------------------
 
 
