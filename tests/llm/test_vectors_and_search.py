@@ -60,11 +60,13 @@ def test_nets_cover_and_keep_their_distance():
     assert np.linalg.norm(points - points[centres][owner], axis=1).max() <= 0.5 + 1e-9
 
 
-@pytest.mark.parametrize("block_rows", [40, 4096])
-def test_top_k_equals_brute_force(spark, block_rows):
+@pytest.mark.parametrize(("block_rows", "wave_bytes"), [(40, 1024), (4096, 1 << 20)])
+def test_top_k_equals_brute_force(spark, block_rows, wave_bytes):
     rows = rows_with_copies()
-    df = spark.createDataFrame(rows, SCHEMA)
-    got = top_k_vectors(spark, df, df.where("vec_id % 50 = 0"), k=5, block_rows=block_rows, query_rows=11).collect()
+    # Repeated rows, and rows without an id, change nothing.
+    df = spark.createDataFrame([*rows, *rows[:40], (None, rows[0][1], 0, None)], SCHEMA)
+    asked = df.where("vec_id % 50 = 0")
+    got = top_k_vectors(spark, df, asked, k=5, block_rows=block_rows, query_rows=11, wave_bytes=wave_bytes).collect()
     whole = {i: np.floor(256 * np.array(v, float)).astype(int) for i, v, _, _ in rows if usable(v)}
     expected = set()
     for q, x in whole.items():
