@@ -182,17 +182,23 @@ def near_vector_links(
         F.min("gap").alias("off"),
     )
     # The vector nearest to the centre stands for it; its own offset widens the radius.
-    blocks = cells.select(
-        *key, "blocks", "centre", (F.col("radius") + F.col("off")).alias("radius"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-    )
-    a, b = blocks.alias("a"), blocks.alias("b")
+    # Cells that can hold a link are found first, of which a label has few at any size, and dealt out before their blocks meet.
+    balls = cells.select(*key, "blocks", "centre", (F.col("radius") + F.col("off")).alias("radius"))
+    a, b = balls.alias("a"), balls.alias("b")
     dot = F.aggregate(F.zip_with("a.centre", "b.centre", lambda p, q: p * q), F.lit(0.0), lambda s, v: s + v)
     reach = math.sqrt(max(2 - 2 * cosine, 0)) + SLACK
     meets = F.sqrt(F.greatest(2 - 2 * dot, F.lit(0.0))) <= F.col("a.radius") + F.col("b.radius") + reach
-    order = F.struct("a.cell", "a.block") <= F.struct("b.cell", "b.block")
-    pairs = a.join(b, (F.col("a.label") == F.col("b.label")) & (F.col("a.dim") == F.col("b.dim")) & order & meets).select(
-        F.col("a.label"), F.col("a.dim"), F.struct("a.cell", "a.block").alias("p"), F.struct("b.cell", "b.block").alias("q")
+    same = (F.col("a.label") == F.col("b.label")) & (F.col("a.dim") == F.col("b.dim")) & (F.col("a.cell") <= F.col("b.cell"))
+    near = a.join(b, same & meets).select(
+        "a.label", "a.dim", F.col("a.cell").alias("p_cell"), F.col("b.cell").alias("q_cell"),
+        F.col("b.blocks").alias("q_blocks"), F.explode(F.sequence(F.lit(0), F.col("a.blocks") - 1)).alias("p_block"),
+    )
+    first_block = F.when(F.col("p_cell") == F.col("q_cell"), F.col("p_block")).otherwise(0)
+    pairs = near.repartition("label", "dim", "p_cell", "q_cell", "p_block").select(
+        "label", "dim", F.struct(F.col("p_cell").alias("cell"), F.col("p_block").alias("block")).alias("p"),
+        F.explode(F.transform(
+            F.sequence(first_block, F.col("q_blocks") - 1), lambda n: F.struct(F.col("q_cell").alias("cell"), n.alias("block"))
+        )).alias("q"),
     )
     pair = ["label", "dim", "p_cell", "p_block", "q_cell", "q_block"]
     sides = pairs.select("label", "dim", "p", "q", F.explode(F.array_distinct(F.array("p", "q"))).alias("own")).select(
