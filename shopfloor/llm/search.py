@@ -27,8 +27,9 @@ from shopfloor.operators.layout import materialize, release
 from shopfloor.session import scratch_path
 
 
-# Components in an index block, and what a wave of queries takes in a task's memory.
+# Components in an index block, blocks in a file, and what a wave of queries takes in a task's memory.
 BLOCK_VALUES = 1 << 19
+BLOCKS_PER_FILE = 16
 WAVE_BYTES = 32 << 20
 
 # Stands for a place among the best that no row has taken yet.
@@ -164,8 +165,11 @@ def top_k_vectors(
         return df.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(n)).cast("int"))
 
     vectors_read, vectors_path = ready(vectors, "quantised")
-    blocks = dealt(vectors_read, parts(vectors_read, block_rows, BLOCK_VALUES))
-    index, index_path = materialize(spark, blocks.groupBy("dim", "part").applyInPandas(index_block, BLOCK_SCHEMA), "impacts")
+    n_blocks = parts(vectors_read, block_rows, BLOCK_VALUES)
+    # A file is searched by one task, so a small index is spread over as many files as tasks can run.
+    files = min(n_blocks, max(spark.sparkContext.defaultParallelism, n_blocks // BLOCKS_PER_FILE))
+    blocks = dealt(vectors_read, n_blocks).repartition(files, "dim", "part").groupBy("dim", "part")
+    index, index_path = materialize(spark, blocks.applyInPandas(index_block, BLOCK_SCHEMA), "impacts")
     release(spark, vectors_path)
 
     asked, asked_path = ready(queries, "queries")
