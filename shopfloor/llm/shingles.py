@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfloor.llm.components import connected_components
@@ -28,6 +28,8 @@ from shopfloor.operators.layout import materialize, release
 # Texts are hashed together in parts of about this many bytes.
 PART_BYTES = 1 << 18
 SKETCH_BITS = 22
+# Tokens that only bring documents together keep so many bits; the sets compared afterwards keep all.
+SHARED_TOKEN_BITS = 40
 ID_LIST_BYTES = 16 * 1024 * 1024
 # A group of documents holds about so many rows and hashes at most.
 GROUP_ROWS = 64
@@ -231,7 +233,8 @@ def similar_documents(
                     first = tokens[rarest[: n - least_overlap(n, percent) + 1]]
                     digest = xxhash.xxh3_128_digest(tokens.tobytes()) if n else None
                     smallest = int(tokens.view(np.int64)[0]) if n else 0
-                    out.append((n, digest, first.view(np.int64), smallest, column_bits(tokens)))
+                    first = (first >> np.uint64(64 - SHARED_TOKEN_BITS)).astype(np.int64)
+                    out.append((n, digest, first, smallest, column_bits(tokens)))
                 yield pd.DataFrame(out, columns=["n", "digest", "first", "smallest_hash", "bits"]).assign(id=part["id"].to_numpy())
 
     table, table_path = materialize(
@@ -248,19 +251,22 @@ def similar_documents(
         "copies",
     )
     sets = known.join(broadcast_if_small(copies.select("id", "digest"), ID_LIST_BYTES), ["id", "digest"], "left_anti")
-    columns = sets.select("id", "n", "smallest_hash", "bits")
+    # A window over each token's documents sends the tokens through one shuffle; joining them to their counts takes two.
+    same = Window.partitionBy("token")
     tokens = sets.select(F.explode("first").alias("token"), "id")
-    shared = tokens.groupBy("token").agg(F.min("id").alias("hub"), F.count("*").alias("held")).where("held > 1")
-    rows, rows_path = materialize(spark, tokens.join(shared.select("token", "hub"), "token"), "shared-tokens")
+    tokens = tokens.withColumns({"hub": F.min("id").over(same), "held": F.count("*").over(same)}).where("held > 1")
+    rows, rows_path = materialize(spark, tokens.select("token", "id", "hub"), "shared-tokens")
+    columns, columns_path = materialize(spark, sets.select("id", "n", "smallest_hash", "bits"), "columns")
+    sizes, _ = materialize(spark, table.select("id", "n"), "shingle-counts")
+    release(spark, table_path)
 
     pairs = rows.where("id != hub").select("id", F.col("hub").alias("other")).distinct()
-    near, _ = materialize(spark, _linked(spark, pairs, columns, texts, words, percent), "near-pairs")
+    near = _linked(spark, pairs, columns, texts, words, percent)
     stars = connected_components(spark, near)
-    found, _ = materialize(spark, _group_links(spark, rows, stars, columns, texts, words, percent), "group-links")
-    linked = connected_components(spark, near.union(found).union(copies.select("id", "other")))
+    found = _group_links(spark, rows, stars, columns, texts, words, percent)
     release(spark, rows_path)
-    sizes, _ = materialize(spark, table.select("id", "n"), "shingle-counts")
-    release(spark, table_path)
+    release(spark, columns_path)
+    linked = connected_components(spark, near.union(found).union(copies.select("id", "other")))
     return sizes.join(linked, "id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
@@ -288,22 +294,26 @@ def _linked(spark: SparkSession, pairs: DataFrame, columns: DataFrame, texts: Da
 
     close = F.least("n", "m") * 100 >= percent * F.greatest("n", "m")
     sizes = columns.select("id", "n")
-    sized, _ = materialize(
+    sized, sized_path = materialize(
         spark,
         pairs.join(sizes, "id").join(sizes.select(F.col("id").alias("other"), F.col("n").alias("m")), "other").where(close),
         "close-pairs",
     )
     first = _only(columns, sized.select("id")).select("id", "bits")
     second = _only(columns, sized.select("other")).select(F.col("id").alias("other"), F.col("bits").alias("b"))
-    left, _ = materialize(
+    left, left_path = materialize(
         spark,
         sized.join(first, "id").join(second, "other").where(possible("bits", "n", "b", "m")).select("id", "other"),
         "possible-pairs",
     )
     ids = left.select("id").union(left.select("other"))
-    held, _ = materialize(spark, _token_sets(texts, ids, words), "token-sets")
+    held, held_path = materialize(spark, _token_sets(texts, ids, words), "token-sets")
     second = held.select(F.col("id").alias("other"), F.col("tokens").alias("b"))
-    return left.join(held, "id").join(second, "other").where(similar("tokens", "b")).select("id", "other")
+    near = left.join(held, "id").join(second, "other").where(similar("tokens", "b")).select("id", "other")
+    near, _ = materialize(spark, near, "near-pairs")
+    for path in (sized_path, left_path, held_path):
+        release(spark, path)
+    return near
 
 
 def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -339,7 +349,7 @@ def _group_links(
         placed.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
         .where("lo < hi").select("token")
     )
-    spread, _ = materialize(spark, placed.join(mixed_tokens, "token").select("token", "id", "component"), "mixed-tokens")
+    spread, spread_path = materialize(spark, placed.join(mixed_tokens, "token").select("token", "id", "component"), "mixed-tokens")
 
     linked = stars.select("component", F.lit(True).alias("linked")).distinct()
     members = (
@@ -351,7 +361,7 @@ def _group_links(
     parts = members.groupBy("g").agg(
         F.ceil(F.greatest(F.count("*") / GROUP_ROWS, F.sum("n") / GROUP_TOKENS)).alias("parts")
     )
-    members, _ = materialize(
+    members, members_path = materialize(
         spark,
         members.join(parts, "g")
         .select("g", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("p"), "id", "component", "linked", "n"),
@@ -366,7 +376,7 @@ def _group_links(
     matrix = tokens.select("token", "g", "p").distinct().join(groups, ["g", "p"])
     matrix = matrix.withColumnsRenamed({"g": "to", "p": "q"})
     near_size = (F.col("n") * 100 >= percent * F.col("smallest")) & (F.col("largest") * 100 >= percent * F.col("n"))
-    asks, _ = materialize(
+    asks, asks_path = materialize(
         spark,
         tokens.join(matrix, "token").where(near_size)
         .where("g > to or (g = to and not linked and (p > q or (p = q and held > 1)))")
@@ -386,13 +396,13 @@ def _group_links(
         return pd.Series([most_overlap(b, m, u) >= o for b, m, u, o in zip(bits, n, union, least, strict=True)])
 
     asked = members.select("g", "p", "id").join(asks.select("g", "p", "held").distinct(), ["g", "p"])
-    wanted, _ = materialize(spark, asked, "asked-members")
+    wanted, wanted_path = materialize(spark, asked, "asked-members")
     bits = wanted.join(_only(columns, wanted.select("id")).select("id", "bits"), "id")
     unions = bits.where("held > 1").groupBy("g", "p").applyInPandas(unite, f"g {kind}, p int, union binary")
     # Written first, so that no task needs two Python workers at once.
-    unions, _ = materialize(spark, unions.union(bits.where("held = 1").select("g", "p", "bits")), "group-unions")
+    unions, unions_path = materialize(spark, unions.union(bits.where("held = 1").select("g", "p", "bits")), "group-unions")
     asking_bits = _only(columns, asks.select("id")).select("id", "bits")
-    opened, _ = materialize(
+    opened, opened_path = materialize(
         spark,
         asks.join(asking_bits, "id").join(unions, ["g", "p"])
         .where(opens("bits", "n", "union", "smallest")).select("id", "component", "g", "p"),
@@ -401,7 +411,7 @@ def _group_links(
     # Many documents may open one group; they are dealt out with a copy of it.
     busy = opened.groupBy("g", "p").agg(F.ceil(F.count("*") / 256).cast("int").alias("salts"))
     inside = members.join(busy, ["g", "p"]).select("g", "p", "salts", "id", "component")
-    held, _ = materialize(
+    held, held_path = materialize(
         spark, _token_sets(texts, opened.select("id").union(inside.select("id")), words), "token-sets"
     )
     asking = (
@@ -423,4 +433,8 @@ def _group_links(
         return pd.DataFrame(found, columns=["id", "other"])
 
     key = ["g", "p", "salt"]
-    return asking.groupBy(*key).cogroup(answering.groupBy(*key)).applyInPandas(compare, f"id {kind}, other {kind}")
+    found = asking.groupBy(*key).cogroup(answering.groupBy(*key)).applyInPandas(compare, f"id {kind}, other {kind}")
+    found, _ = materialize(spark, found, "group-links")
+    for path in (spread_path, members_path, asks_path, wanted_path, unions_path, opened_path, held_path):
+        release(spark, path)
+    return found

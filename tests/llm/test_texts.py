@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from shopfloor.llm import pii, tokens
 from shopfloor.llm.lines import drop_repeated_lines, shortest_runs
 from shopfloor.llm.shingles import similar_documents
+from shopfloor.session import checkpoint_dir, folder_names
 from tests.llm.conftest import components, invented_words
 
 DOCS = "doc_id long, text string, id string, n long"
@@ -230,3 +231,14 @@ def test_repeated_lines_equal_a_search_of_all_runs(spark):
     got = {r["doc_id"]: r["n_lines_removed"] for r in drop_repeated_lines(spark, docs, min_words=10).collect()}
     assert got == {i: len(gone) for i, gone in repeated_lines(texts, 10).items()}
     assert sum(n > 0 for n in got.values()) > 30
+
+
+def test_similar_documents_remove_their_intermediate_tables(spark):
+    base = f"{checkpoint_dir(spark)}/shopfloor"
+    before = set(folder_names(spark, base))
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join(words[: 60 - i % 3]), None, 1) for i in range(9)] + [(9, " ".join(words[::-1]), None, 1)]
+    got = similar_documents(spark, spark.createDataFrame(rows, DOCS))
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {i: 0 for i in range(9)} | {9: 9}
+    left = {name.rpartition("-")[0] for name in set(folder_names(spark, base)) - before}
+    assert left <= {"shingle-counts", "copies", "near-pairs", "group-links", "links"}
