@@ -1,19 +1,23 @@
 """Licence notices in texts: a trained paragraph classifier, confirmed by templates.
 
 Every line is read a dozen words at a time, so a notice weighs as much inside a
-long line as on its own. The words become sparse vectors of word pairs. A
-multinomial logistic regression, trained on the templates below and on the
-corpus, says which of them hold a notice of some licence. Neighbouring finds are
-joined and cut to the notices in them; the same classifier then names the family
-of each, or unknown. The bar for a family comes from corpus text that was kept out
-of the training. A prediction counts when the notice also shares enough word pairs
-with a template of that family. Everything runs in the JVM.
+long line as on its own. The words become sparse vectors: the word pairs that
+templates have too, and how many others there are. A multinomial logistic
+regression, trained on the templates below and on the whole corpus, says which of
+them hold a notice of some licence. Neighbouring finds are joined and cut to the
+notices in them; the same classifier then names the family of each, or unknown. The
+bar for a family comes from corpus text that was kept out of the training. A
+prediction counts when the notice also shares enough word pairs with a template of
+that family. Everything runs in the JVM.
+
+Parts of the corpus with equal vectors are one training row that weighs as much as
+all of them, so the training reads every text but keeps few rows.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, NGram, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, NGram, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -95,10 +99,8 @@ TEMPLATES = {
     ],
 }
 FAMILIES = ["unknown", *TEMPLATES]
-FEATURES = 1 << 14
-SAMPLE_DOCUMENTS = 1000
-# Windows of the corpus that surround short templates in the training.
-FILLERS = 500
+# All windows of the corpus together weigh no more than this in the training; a template weighs 20.
+CORPUS_WEIGHT = 20_000
 MIN_OVERLAP = 0.6
 # Lines are read so many words at a time, each time starting so many words further on.
 WINDOW = 12
@@ -122,10 +124,26 @@ def word_pairs(paragraphs: DataFrame) -> DataFrame:
     return NGram(n=2, inputCol="words", outputCol="pairs").transform(paragraphs.withColumn("words", F.split(plain, " "))).drop("words")
 
 
-def with_features(paragraphs: DataFrame) -> DataFrame:
-    """Add ``features``, a sparse vector of length 1 over the hashed ``pairs``."""
-    out = HashingTF(numFeatures=FEATURES, binary=True, inputCol="pairs", outputCol="counts").transform(paragraphs)
-    return Normalizer(inputCol="counts", outputCol="features").transform(out).drop("counts")
+def known_pairs(notices: dict[str, list[list[str]]]) -> list[str]:
+    """The word pairs of all templates."""
+    return sorted({p for ns in notices.values() for n in ns for p in n})
+
+
+def marked(pairs: Column | str, known: list[str]) -> Column:
+    """Word pairs with NULL for those that no template has."""
+    return F.transform(pairs, lambda p: F.when(p.isin(known), p))
+
+
+def shared_and_others(marks: Column) -> tuple[Column, Column]:
+    """The distinct known pairs among ``marked`` ones, as ``shared``, and the number of ``others``."""
+    return F.array_sort(F.array_distinct(F.array_compact(marks))).alias("shared"), F.size(F.filter(marks, lambda p: p.isNull())).alias("others")
+
+
+def with_features(paragraphs: DataFrame, known: list[str]) -> DataFrame:
+    """Add ``features``, a sparse vector of length 1 over the ``shared`` pairs and the number of ``others``."""
+    out = CountVectorizerModel.from_vocabulary(known, inputCol="shared", outputCol="counts", binary=True).transform(paragraphs)
+    out = VectorAssembler(inputCols=["counts", "rest"], outputCol="both").transform(out.withColumn("rest", F.sqrt("others")))
+    return Normalizer(inputCol="both", outputCol="features").transform(out).drop("counts", "rest", "both")
 
 
 def overlap(pairs: Column, notices: list[list[str]], least: Column | int = 3) -> Column:
@@ -145,27 +163,32 @@ def paragraphs_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.where(F.trim("paragraph") != "")
 
 
-def windows(lines: DataFrame) -> DataFrame:
-    """Every line in overlapping parts of ``WINDOW`` words: their ``written`` form, their ``pairs`` and the number of the first."""
+def windows(lines: DataFrame, known: list[str], step: int = STEP) -> DataFrame:
+    """Every line in parts of ``WINDOW`` words, one each ``step`` words.
+
+    Parts have their ``written`` form, their ``shared`` pairs, the number of
+    ``others`` and that of the first word.
+    """
     written = F.split(F.trim("paragraph"), " ")
     rows = word_pairs(lines).select(
-        "id", "line", F.xxhash64("paragraph").alias("whole"), F.size(written).alias("n_words"), written.alias("all_words"), F.col("pairs").alias("all_pairs")
+        "id", "line", F.xxhash64("paragraph").alias("whole"), F.size(written).alias("n_words"), written.alias("all_words"), marked("pairs", known).alias("all_marks")
     )
-    last = F.greatest(F.ceil((F.col("n_words") - WINDOW) / STEP), F.lit(0)).cast("int") * STEP
+    last = F.greatest(F.ceil((F.col("n_words") - WINDOW) / step), F.lit(0)).cast("int") * step
     part = lambda s: F.struct(
-        s.alias("start"), F.slice("all_words", s + 1, WINDOW).alias("written"), F.slice("all_pairs", s + 1, WINDOW - 1).alias("pairs")
+        s.alias("start"), F.slice("all_words", s + 1, WINDOW).alias("written"), F.slice("all_marks", s + 1, WINDOW - 1).alias("marks")
     )
-    return rows.select("id", "line", "whole", "n_words", F.inline(F.transform(F.sequence(F.lit(0), last, F.lit(STEP)), part)))
+    parts = rows.select("id", "line", "whole", "n_words", F.inline(F.transform(F.sequence(F.lit(0), last, F.lit(step)), part)))
+    return parts.select("id", "line", "whole", "n_words", "start", "written", *shared_and_others(F.col("marks")))
 
 
-def likely_notices(lines: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def likely_notices(lines: DataFrame, model: LogisticRegressionModel, known: list[str]) -> DataFrame:
     """The stretches of each line whose windows the classifier takes for notices, of whatever family.
 
     Lines with equal text and id come once, with their number as ``copies``.
     """
-    known = 1 - vector_to_array("probability")[0]
+    chance = 1 - vector_to_array("probability")[0]
     line = ["id", "line", "whole", "n_words"]
-    found = model.transform(with_features(windows(lines))).where(known >= LIKELY)
+    found = model.transform(with_features(windows(lines, known), known)).where(chance >= LIKELY)
     found = found.groupBy(*line, "start", "written").agg(F.count("*").alias("copies"))
     in_line = Window.partitionBy(*line).orderBy("start")
     apart = F.coalesce(F.col("start") > F.lag("start").over(in_line) + WINDOW, F.lit(False)).cast("int")
@@ -180,13 +203,12 @@ def likely_notices(lines: DataFrame, model: LogisticRegressionModel) -> DataFram
     )
 
 
-def notice_parts(stretches: DataFrame, notices: dict[str, list[list[str]]]) -> DataFrame:
+def notice_parts(stretches: DataFrame, known: list[str]) -> DataFrame:
     """The notices in each ``paragraph``, in its place.
 
     A notice reaches from one word pair of a template to another. It ends where more
     than ``FOREIGN_PAIRS`` other pairs follow, or one that spans two sentences.
     """
-    known = sorted({p for ns in notices.values() for n in ns for p in n})
     bare = F.transform("written", lambda w: F.regexp_replace(spelled_alike(w), r"[.,;:!?()\"]+$", ""))
     pairs = F.zip_with(F.expr("slice(bare, 1, size(bare) - 1)"), F.expr("slice(bare, 2, size(bare) - 1)"), lambda a, b: F.concat_ws(" ", a, b))
     # Positions of known pairs, from 1; a pair has the position of its first word.
@@ -209,7 +231,7 @@ def _notice_pairs(spark: SparkSession) -> dict[str, list[list[str]]]:
     return pairs
 
 
-def _shown(fillers: list[list[str]]) -> list[tuple[int, str, float]]:
+def _shown() -> list[tuple[int, str, float]]:
     """Training rows for the families: whole templates, parts of long ones, and short ones amid other words."""
     rows = []
     for i, family in enumerate(FAMILIES):
@@ -217,31 +239,43 @@ def _shown(fillers: list[list[str]]) -> list[tuple[int, str, float]]:
             words = text.split()
             rows.append((i, text, 20.0))
             rows += [(i, " ".join(words[a : a + WINDOW]), 20.0) for a in range(0, len(words) - WINDOW, STEP)]
-            for before in range(0, WINDOW - len(words) + 1, 2) if fillers else ():
-                other = fillers[len(rows) % len(fillers)]
-                rows.append((i, " ".join(other[:before] + words + other[before : WINDOW - len(words)]), 5.0))
+            for before in range(0, WINDOW - len(words) + 1, 2):
+                rows.append((i, " ".join(["_"] * before + words + ["_"] * (WINDOW - len(words) - before)), 5.0))
     return rows
 
 
-def train(spark: SparkSession, sample: DataFrame, notices: dict[str, list[list[str]]]) -> tuple[LogisticRegressionModel, float]:
+def kinds_of_windows(lines: DataFrame, known: list[str]) -> DataFrame:
+    """How often each combination of ``shared`` pairs and number of ``others`` occurs in all lines.
+
+    The windows don't overlap, so every word counts once. Equal windows are all
+    in the same ``half`` of the text.
+    """
+    half = F.pmod(F.xxhash64("written"), F.lit(2)).alias("half")
+    return windows(lines, known, WINDOW).groupBy(half, "shared", "others").agg(F.count("*").alias("times"))
+
+
+def train(
+    spark: SparkSession, kinds: DataFrame, notices: dict[str, list[list[str]]], known: list[str]
+) -> tuple[LogisticRegressionModel, float]:
     """The classifier and the least probability that a family must reach.
 
-    ``sample`` holds windows of the corpus with their terms. Those that look like
+    ``kinds`` counts the windows of the corpus. Those that look like
     a notice are left out; half of the others teach the unknown class, and
     the bar lies above what the other half reaches.
     """
-    plain = sample.where(overlap(F.col("pairs"), [n for ns in notices.values() for n in ns]) < MIN_OVERLAP / 2)
-    half = F.pmod(F.xxhash64("paragraph"), F.lit(2))
-    fillers = plain.where(half == 0).select("paragraph").distinct().orderBy(F.xxhash64("paragraph")).limit(FILLERS).collect()
-    shown = spark.createDataFrame(_shown([r[0].split() for r in fillers]), "label int, paragraph string, weight double")
-    known = with_features(word_pairs(shown)).select("features", "label", "weight").union(
-        plain.where(half == 0).select("features", F.lit(0).alias("label"), F.lit(1.0).alias("weight"))
+    n_pairs = F.greatest(F.size("shared") + F.col("others"), F.lit(3))
+    plain = kinds.where(overlap(F.col("shared"), [n for ns in notices.values() for n in ns], n_pairs) < MIN_OVERLAP / 2)
+    taught = plain.where("half = 0")
+    weight = min(1.0, CORPUS_WEIGHT / (taught.agg(F.sum("times")).first()[0] or 1))
+    shown = word_pairs(spark.createDataFrame(_shown(), "label int, paragraph string, weight double"))
+    rows = shown.select(*shared_and_others(marked("pairs", known)), "label", "weight").union(
+        taught.select("shared", "others", F.lit(0).alias("label"), (F.col("times") * weight).alias("weight"))
     )
     model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=25, weightCol="weight")
-    with shared_cache(known.coalesce(4)) as rows:
+    with shared_cache(with_features(rows, known).select("features", "label", "weight").coalesce(32)) as rows:
         model = model.fit(rows)
     best = F.array_max(F.slice(vector_to_array("probability"), 2, len(TEMPLATES)))
-    highest = model.transform(plain.where(half == 1).select("features")).agg(F.max(best)).first()[0]
+    highest = model.transform(with_features(plain.where("half = 1"), known)).agg(F.max(best)).first()[0]
     return model.setPredictionCol(""), min(max(highest or 0.0, 0.5), 0.9)
 
 
@@ -254,24 +288,22 @@ def licence_notices(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
     scanned too. Other columns are ignored. ``notice`` is the whole line if it fits
     in a window of ``WINDOW`` words; a longer line can have several.
 
-    Text of ``SAMPLE_DOCUMENTS`` documents, those with the smallest id hashes,
-    teaches the unknown class; all lines of all texts are classified.
+    All lines of all texts teach the unknown class, and all are classified.
     """
     notices = _notice_pairs(spark)
-    chosen = docs.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_DOCUMENTS)
-    some = windows(paragraphs_of(docs.join(F.broadcast(chosen), id_col, "left_semi"), id_col, text_col))
-    # Windows that don't overlap hold every word once.
-    some = some.where(F.col("start") % WINDOW == 0).select("pairs", F.array_join("written", " ").alias("paragraph"))
-    sample, sample_path = materialize(spark, with_features(some), "window-sample")
-    model, bar = train(spark, sample, notices)
-    release(spark, sample_path)
-    found, _ = materialize(spark, likely_notices(paragraphs_of(docs, id_col, text_col), model), "likely-notices")
+    known = known_pairs(notices)
+    lines = paragraphs_of(docs, id_col, text_col)
+    kinds, kinds_path = materialize(spark, kinds_of_windows(lines, known), "kinds-of-windows")
+    model, bar = train(spark, kinds, notices, known)
+    release(spark, kinds_path)
+    found, _ = materialize(spark, likely_notices(lines, model, known), "likely-notices")
     short = F.col("n_words") <= WINDOW
     pieces = found.where(short).select("id", "line", "copies", "paragraph", F.lit(3).alias("least")).union(
-        notice_parts(found.where(~short), notices).withColumn("least", F.lit(PART_PAIRS))
+        notice_parts(found.where(~short), known).withColumn("least", F.lit(PART_PAIRS))
     )
     chances = F.slice(vector_to_array("probability"), 2, len(TEMPLATES))
-    scored = model.transform(with_features(word_pairs(pieces))).withColumn("chances", chances)
+    pieces = word_pairs(pieces).select("*", *shared_and_others(marked("pairs", known)))
+    scored = model.transform(with_features(pieces, known)).withColumn("chances", chances)
     scored = scored.withColumn("probability", F.array_max("chances")).where(F.col("probability") >= bar)
     family = F.element_at(F.lit(list(TEMPLATES)), F.array_position("chances", F.col("probability")).cast("int"))
     shared = F.lit(0.0)

@@ -89,6 +89,21 @@ def test_licence_notices_inside_long_lines(spark):
     ]
 
 
+def test_every_text_teaches_the_licence_classifier(spark, monkeypatch):
+    texts = [f"own{i} words" + " under the terms of" * (i % 2) + " and more" * (i % 9) for i in range(2500)]
+    seen, train = [], licences.train
+
+    def counted(spark, kinds, *rest):
+        seen.extend(kinds.collect())
+        return train(spark, kinds, *rest)
+
+    monkeypatch.setattr(licences, "train", counted)
+    docs = spark.createDataFrame([doc(i, t) for i, t in enumerate(texts)], DOCS)
+    assert licences.licence_notices(spark, docs).count() == 0
+    assert sum(r["times"] for r in seen) == sum(-(-len(t.split()) // licences.WINDOW) for t in texts)
+    assert sum(r["times"] for r in seen if "the terms" in r["shared"]) == 1250
+
+
 def test_licence_notices_in_other_words(spark):
     rng = random.Random(8)
     words = lambda n: " ".join(invented_words(rng, n))
