@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopfloor import jobs, schemas
+from shopfloor.operators.dedupe import latest_versions
 from shopfloor.plans import activity, medallion, sketched
 from shopfloor.sources import files, tables
 
@@ -68,6 +70,24 @@ def test_corrections_reach_only_their_dates(spark, dimensions, scratch):
     assert spark.read.parquet(f"{scratch}/bronze").count() == 11
 
 
+def test_batches_append_to_silver_and_keep_the_last_versions(spark, dimensions, scratch):
+    rng = random.Random(5)
+    make = lambda: order(rng.randrange(60), rng.choice([0, 1, None]), rng.randrange(3), amount=rng.choice(["$1", "2", None, "x"]), customer=rng.choice([1, 2, None]),
+                         product=rng.choice([1, 2, None]))
+    rows, files_before = [], set()
+    for name in "abc":
+        batch = [make() for _ in range(40)]
+        batch += batch[:5] + rows[:9]
+        rows += batch
+        medallion.refresh(spark, orders_of(spark, batch), name, *dimensions, scratch)
+        silver = medallion.read_silver(spark, scratch).select(*schemas.ORDERS_RAW.names).collect()
+        valid = orders_of(spark, rows).where("order_amount_raw is null or order_amount_raw != 'x'")
+        assert sorted(silver, key=str) == sorted(latest_versions(valid).collect(), key=str)
+        files_now = set().union(*data_files(f"{scratch}/silver").values())
+        assert files_before < files_now
+        files_before = files_now
+
+
 def test_a_stopped_refresh_is_finished_by_the_next(spark, dimensions, scratch, monkeypatch):
     medallion.refresh(spark, orders_of(spark, [order(1), order(2, 1)]), "a", *dimensions, scratch)
     own, calls = medallion._replace_folders, []
