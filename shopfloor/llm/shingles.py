@@ -13,6 +13,7 @@ first. The bound comes from columns of hashed bits, one for each document or gro
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -138,12 +139,12 @@ def token_frequencies(docs: DataFrame, words: int) -> np.ndarray:
         if held.any():
             kind = next(k for k in (np.uint8, np.uint16, np.uint32) if held.max() <= np.iinfo(k).max)
             parts = held.astype(kind).reshape(slices, -1)
-            yield pd.DataFrame({"slice": range(slices), "width": kind(0).itemsize, "counts": [p.tobytes() for p in parts]})
+            yield pd.DataFrame({"slice": range(slices), "width": kind(0).itemsize, "counts": [zlib.compress(p, 1) for p in parts]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(size // slices, np.int64)
         for width, counts in zip(rows["width"], rows["counts"], strict=True):
-            total += np.frombuffer(counts, f"u{width}")
+            total += np.frombuffer(zlib.decompress(counts), f"u{width}")
         steps = np.minimum(16 * np.log2(total + 1), 65535).astype(np.uint16)
         return pd.DataFrame({"slice": rows["slice"].iloc[:1], "steps": [steps.tobytes()]})
 
@@ -410,18 +411,40 @@ def _group_links(
     )
     # Many documents may open one group; they are dealt out with a copy of it.
     busy = opened.groupBy("g", "p").agg(F.ceil(F.count("*") / 256).cast("int").alias("salts"))
-    inside = members.join(busy, ["g", "p"]).select("g", "p", "salts", "id", "component")
-    held, held_path = materialize(
-        spark, _token_sets(texts, opened.select("id").union(inside.select("id")), words), "token-sets"
-    )
-    asking = (
-        opened.join(busy, ["g", "p"]).withColumn("salt", F.pmod(F.xxhash64("id"), F.col("salts")).cast("int"))
-        .join(held, "id").select("g", "p", "salt", "id", "component", "tokens")
-    )
-    answering = (
-        inside.join(held, "id").withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-        .select("g", "p", "salt", F.col("id").alias("other"), F.col("component").alias("its"), F.col("tokens").alias("own"))
+    key = ["g", "p", "salt"]
+    asking = opened.join(busy, ["g", "p"]).withColumn("salt", F.pmod(F.xxhash64("id"), F.col("salts")).cast("int"))
+    asking = asking.select(*key, "id", "component", F.lit(True).alias("asks"))
+    answering = members.join(busy, ["g", "p"]).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    answering = answering.select(*key, "id", "component", F.lit(False).alias("asks"))
+
+    def meet(group: pd.DataFrame) -> pd.DataFrame:
+        """The documents of an opened group that the columns leave a possible link with one that asks, and those that ask."""
+        queries, own = (group[group["asks"] == asks] for asks in (True, False))
+        left = np.zeros(len(own), bool)
+        asked = []
+        sizes, components = own["n"].to_numpy(), own["component"].to_numpy()
+        for component, n, bits in zip(queries["component"], queries["n"], queries["bits"], strict=True):
+            least = least_overlap(np.maximum(sizes, n), percent)
+            close = np.flatnonzero((np.minimum(sizes, n) >= least) & (components != component))
+            near = [
+                i for i in close
+                if most_overlap(bits, n, own["bits"].iat[i]) >= least[i] and most_overlap(own["bits"].iat[i], sizes[i], bits) >= least[i]
+            ]
+            left[near] = True
+            asked.append(len(near) > 0)
+        return pd.concat([queries[np.array(asked, bool)], own[left]])[[*key, "id", "component", "asks"]]
+
+    # Columns are much smaller than sets, which only documents with a possible link need.
+    wide = asking.union(answering)
+    wide = wide.join(_only(columns, wide.select("id")).select("id", "n", "bits"), "id")
+    met, met_path = materialize(
+        spark, wide.groupBy(*key).applyInPandas(meet, f"g {kind}, p int, salt int, id {kind}, component {kind}, asks boolean"), "possible-links"
     )
+    held, held_path = materialize(spark, _token_sets(texts, met.select("id"), words), "token-sets")
+    asking = met.where("asks").join(held, "id").select(*key, "id", "component", "tokens")
+    answering = met.where("not asks").join(held, "id")
+    # Both sides come from one table, so one gets columns of its own.
+    answering = answering.toDF(*answering.columns).select(*key, F.col("id").alias("other"), F.col("component").alias("its"), F.col("tokens").alias("own"))
 
     def compare(queries: pd.DataFrame, group: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -432,9 +455,8 @@ def _group_links(
                 found += [(i, other) for other in group[near].drop_duplicates("its")["other"]]
         return pd.DataFrame(found, columns=["id", "other"])
 
-    key = ["g", "p", "salt"]
     found = asking.groupBy(*key).cogroup(answering.groupBy(*key)).applyInPandas(compare, f"id {kind}, other {kind}")
     found, _ = materialize(spark, found, "group-links")
-    for path in (spread_path, members_path, asks_path, wanted_path, unions_path, opened_path, held_path):
+    for path in (spread_path, members_path, asks_path, wanted_path, unions_path, opened_path, met_path, held_path):
         release(spark, path)
     return found
