@@ -118,6 +118,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc
             out.append((without_lines(text, pairs), len({i for a, b in pairs for i in range(a, b + 1)})))
         return pd.DataFrame(out, columns=["text", "removed"])
 
+    # Spark repeats a deterministic function for a filter on its result, and each task then holds two Python workers.
+    cut = cut.asNondeterministic()
     keyed = docs.withColumn("_own", own)
     joined = keyed.join(
         runs, F.col("_own.id").eqNullSafe(runs["id"]) & (F.col("_own.version") == runs["version"]), "left"

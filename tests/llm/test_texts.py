@@ -138,6 +138,14 @@ def test_later_repeated_lines_go(spark):
     assert drop_repeated_lines(spark, spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_filters_on_shortened_texts_do_not_shorten_them_again(spark):
+    line = " ".join(f"word{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, line, None, 1), (2, line, None, 1), (3, f"{line}\nkept", None, 1)], DOCS)
+    left = drop_repeated_lines(spark, docs).where("n_lines_removed = 0 or trim(text) != ''")
+    assert left._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted((r["doc_id"], r["text"]) for r in left.collect()) == [(1, line), (3, "kept")]
+
+
 def test_short_lines_beside_different_long_lines_stay(spark):
     rows = [(i, f"Short line {i % 5}\n" + " ".join(f"own{i}x{k}" for k in range(12)), None, 1) for i in range(60)]
     got = drop_repeated_lines(spark, spark.createDataFrame(rows, DOCS)).collect()
